@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Mapping
 
@@ -9,6 +10,11 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
+from pyspark import cloudpickle
+
+# Ship this module's functions to Python workers by value, so executors
+# need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Symbols the exporter spells differently from the rates service.
 DEFAULT_SYMBOL_ALIASES: Mapping[str, str] = {"USDC.E": "USDCE"}

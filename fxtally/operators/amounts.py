@@ -87,3 +87,8 @@ select ident, project_id,
        else cast(amount_text as decimal(38,9)) end as amount
 from parsed
 """
+
+EVENT_AMOUNTS_QUERY_SQL = f"""
+select ident, project_id, date, raw_symbol, currency_symbol, amount
+from ({EVENT_AMOUNTS_SQL}) a
+"""

@@ -52,6 +52,11 @@ def daily_project_volume(events: DataFrame, rates: DataFrame, ordered: bool = Tr
     return order_result(result) if ordered else result
 
 
+def currency_totals(events: DataFrame) -> DataFrame:
+    """Count and exact native total per (date, project_id, currency_symbol), unconverted."""
+    return daily_currency_totals(with_amounts(events.select("ts", "project_id", "props", "nums")))
+
+
 def daily_project_currency_volume(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Drill-down of the flagship per (date, project_id, currency_symbol).
 
@@ -178,3 +183,59 @@ from totals t left join fx_rates r on t.date = r.date and t.currency_symbol = r.
 group by t.date, t.project_id
 order by t.date nulls first, t.project_id nulls first
 """
+
+DAILY_CURRENCY_TOTALS_SQL = f"""
+with amounts as ({EVENT_AMOUNTS_SQL})
+select date, project_id, currency_symbol, count(*) as num_transactions,
+       sum(amount) as currency_value
+from amounts group by all
+"""
+
+DAILY_PROJECT_CURRENCY_VOLUME_SQL = f"""
+with totals as ({DAILY_CURRENCY_TOTALS_SQL})
+select t.date, t.project_id, t.currency_symbol, any_value(t.num_transactions) as num_transactions,
+       any_value(t.currency_value) as currency_value, count(r.symbol) as rate_rows,
+       sum(cast(t.currency_value as double) / r.rate) as volume_usd
+from totals t left join fx_rates r on t.date = r.date and t.currency_symbol = r.symbol
+group by t.date, t.project_id, t.currency_symbol
+"""
+
+DAILY_CURRENCY_VOLUME_USD_SQL = f"""
+with amounts as ({EVENT_AMOUNTS_SQL}),
+totals as (
+  select date, currency_symbol, count(*) as num_transactions, sum(amount) as currency_value
+  from amounts group by all
+)
+select t.date, t.currency_symbol, any_value(t.num_transactions) as num_transactions,
+       any_value(t.currency_value) as currency_value, count(r.symbol) as rate_rows,
+       sum(cast(t.currency_value as double) / r.rate) as volume_usd
+from totals t left join fx_rates r on t.date = r.date and t.currency_symbol = r.symbol
+group by t.date, t.currency_symbol
+"""
+
+EVENT_USD_VALUES_SQL = f"""
+with amounts as ({EVENT_AMOUNTS_SQL})
+select a.ident, a.project_id, a.date, a.currency_symbol, a.amount, r.rate,
+       cast(a.amount as double) / r.rate as usd_value
+from amounts a left join fx_rates r on a.date = r.date and a.currency_symbol = r.symbol
+"""
+
+UNPRICED_VOLUME_SQL = f"""
+with amounts as ({EVENT_AMOUNTS_SQL})
+select date, currency_symbol, count(*) as num_transactions, sum(amount) as currency_value,
+       count(distinct project_id) as projects
+from amounts a
+where not exists (select 1 from fx_rates r where r.date = a.date
+                  and r.symbol = a.currency_symbol and r.rate is not null)
+group by all
+"""
+
+VOLUME_RECONCILIATION_SQL = f"""
+with amounts as ({EVENT_AMOUNTS_SQL}),
+k as (select date, symbol, count(*) as k from fx_rates group by all)
+select a.date, count(*) as events,
+       cast(sum(greatest(coalesce(k.k, 0), 1)) as bigint) as reported_transactions,
+       cast(sum(greatest(coalesce(k.k, 0), 1)) as bigint) - count(*) as inflation
+from amounts a left join k on a.date = k.date and a.currency_symbol = k.symbol
+group by a.date
+"""
