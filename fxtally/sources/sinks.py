@@ -18,3 +18,30 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     write_parquet_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def write_daily_rates(records: DataFrame, root: str) -> None:
+    """Land rate records as NDJSON, one folder per requested day.
+
+    Writes ``<root>/fetch_date=<day>/part-*.json`` with ``symbol, rate,
+    date`` per line.  Only the days present in ``records`` are replaced
+    (dynamic partition overwrite); other days stay as they are.  The job
+    commits all its days at once, so a failed run leaves every earlier
+    landing in place and a rerun after a stop neither loses nor repeats a
+    day.  Rows are clustered by day first so each day is one file.
+    """
+    (
+        records.select("symbol", "rate", "date", "fetch_date")
+        .repartition("fetch_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("ignoreNullFields", "false")
+        .partitionBy("fetch_date")
+        .json(root)
+    )
+
+
+def read_daily_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rate records with their requested day: fetch_date, symbol, rate, date."""
+    df = spark.read.schema("symbol string, rate double, date date, fetch_date date").json(root)
+    return df.select("fetch_date", "symbol", "rate", "date")
