@@ -90,9 +90,9 @@ def fail_on_bad(rows: DataFrame, where: Column | None = None) -> DataFrame:
     """
     message = F.concat(F.lit("malformed event line: "), F.col("bad_reason"))
     if "file_name" in rows.columns:
-        message = F.concat(
-            message, F.lit(" at "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string")
-        )
+        message = F.concat(message, F.lit(" in "), F.col("file_name"))
+    if "line_no" in rows.columns:
+        message = F.concat(message, F.lit(" line "), F.col("line_no").cast("string"))
     check = F.when(F.col("bad_reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
     return rows.where(check).drop("bad_reason")
 
