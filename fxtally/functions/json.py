@@ -23,21 +23,45 @@ def json_value(doc: Column, field: str) -> Column:
     return F.try_variant_get(F.parse_json(doc), _path(field), "variant")
 
 
-def scalar_text(value: Column) -> Column:
-    """Text of a scalar VARIANT; NULL for JSON null, an object or an array."""
+_NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+_NUMBER_TOKEN = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+
+
+def _number_as_written(doc: Column, field: str, value: Column) -> Column:
+    """The number token written for ``field`` in ``doc``, when it is ``value``.
+
+    A VARIANT keeps a number's value but not its spelling (``2.0`` reads
+    back as ``2``).  The first ``"field": <number>`` token in the text is
+    used only if it parses to the same number; otherwise NULL.
+    """
+    token = F.regexp_extract(doc, '"' + field + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
+    same = token.try_cast("double") == value.cast("double")
+    return F.when((token != "") & same, token)
+
+
+def scalar_text(value: Column, doc: Column | None = None, field: str | None = None) -> Column:
+    """Text of a scalar VARIANT; NULL for JSON null, an object or an array.
+
+    With the source ``doc`` and ``field``, a number is given as written in
+    the document (``2.0`` stays ``2.0``).
+    """
     kind = F.schema_of_variant(value)
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(~nested, value.cast("string"))
+    text = value.cast("string")
+    if doc is not None and field is not None:
+        written = _number_as_written(doc, field, value)
+        text = F.when(kind.rlike(_NUMERIC_KINDS), F.coalesce(written, text)).otherwise(text)
+    return F.when(~nested, text)
 
 
 def json_scalar(doc: Column, field: str) -> Column:
     """Scalar value of ``doc.field`` as text, like SQL ``json_value``.
 
-    A string gives its characters unchanged, a number its digits, a
-    boolean ``true``/``false``; NULL when ``doc`` is NULL or the member is
-    absent, null, an object or an array.  Malformed JSON raises.
+    A string gives its characters unchanged, a number its text as written,
+    a boolean ``true``/``false``; NULL when ``doc`` is NULL or the member
+    is absent, null, an object or an array.  Malformed JSON raises.
     """
-    return scalar_text(json_value(doc, field))
+    return scalar_text(json_value(doc, field), doc, field)
 
 
 def is_valid_json(text: Column) -> Column:

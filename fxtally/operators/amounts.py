@@ -35,8 +35,8 @@ def with_amounts(
     })
     texts = staged.withColumns({
         "date": event_date(F.col("ts")),
-        "raw_symbol": scalar_text(F.col("_symbol_v")),
-        "amount_text": scalar_text(F.col("_amount_v")),
+        "raw_symbol": scalar_text(F.col("_symbol_v"), F.col("props"), SYMBOL_FIELD),
+        "amount_text": scalar_text(F.col("_amount_v"), F.col("nums"), AMOUNT_FIELD),
     }).drop("_symbol_v", "_amount_v")
     return texts.withColumns({
         "currency_symbol": normalize_symbol(F.col("raw_symbol"), aliases),
@@ -52,7 +52,7 @@ def with_symbol(
     staged = events.withColumn("_symbol_v", json_value(F.col("props"), SYMBOL_FIELD))
     texts = staged.withColumns({
         "date": event_date(F.col("ts")),
-        "raw_symbol": scalar_text(F.col("_symbol_v")),
+        "raw_symbol": scalar_text(F.col("_symbol_v"), F.col("props"), SYMBOL_FIELD),
     }).drop("_symbol_v")
     return texts.withColumn("currency_symbol", normalize_symbol(F.col("raw_symbol"), aliases))
 
@@ -65,13 +65,18 @@ def event_amounts(events: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the per-event view, over a table named
-# market_events.  Scalars only, day in UTC, MATIC rounded once to nine places.
+# market_events.  Scalars only (numbers as written), day in UTC, MATIC
+# rounded once to nine places.
 EVENT_AMOUNTS_SQL = """
 with parsed as (
   select ident, project_id, ts,
     case when json_type(props, '$.currencySymbol') in ('OBJECT', 'ARRAY', 'NULL') then null
+         when json_type(props, '$.currencySymbol') in ('UBIGINT', 'BIGINT', 'DOUBLE')
+           then regexp_extract(props, '"currencySymbol"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
          else json_extract_string(props, '$.currencySymbol') end as raw_symbol,
     case when json_type(nums, '$.currencyValueDecimal') in ('OBJECT', 'ARRAY', 'NULL') then null
+         when json_type(nums, '$.currencyValueDecimal') in ('UBIGINT', 'BIGINT', 'DOUBLE')
+           then regexp_extract(nums, '"currencyValueDecimal"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
          else json_extract_string(nums, '$.currencyValueDecimal') end as amount_text
   from market_events
 )

@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxtally.sources.rate_responses import audit_responses, rate_records
+from fxtally.sources.rate_responses import (
+    audit_responses,
+    latest_responses,
+    rate_records,
+    rates_flatten,
+    rates_project,
+)
 from fxtally.sources.sinks import read_daily_rates, write_daily_rates
 
 
@@ -25,6 +31,21 @@ def rates_ingest(spark: SparkSession, responses: DataFrame, root: str) -> DataFr
     return read_daily_rates(spark, root)
 
 
+def rates_daily_write(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
+    """Land every day from its first fetch, then rerun the days fetched again.
+
+    The rerun lands only the refetched days, replacing those days' folders
+    and leaving all others as they were, so the landing ends up holding
+    each day's latest response.
+    """
+    first = responses.groupBy("fetch_date").agg(F.min_by("body", "fetched_at").alias("body"))
+    write_daily_rates(rates_project(rates_flatten(first, ["fetch_date"]), ["fetch_date"]), root)
+    counts = responses.groupBy("fetch_date").agg(F.count(F.lit(1)).alias("_n"))
+    refetched = latest_responses(responses).join(counts.where("_n > 1"), "fetch_date", "left_semi")
+    write_daily_rates(rates_project(rates_flatten(refetched, ["fetch_date"]), ["fetch_date"]), root)
+    return read_daily_rates(spark, root)
+
+
 def stale_quotes(responses: DataFrame) -> DataFrame:
     """Rate records whose own date differs from the requested day, with the offset in days."""
     records = rate_records(responses)
@@ -76,3 +97,9 @@ select fetch_date, fetched_at,
   fetched_at < max(fetched_at) over (partition by fetch_date) as superseded
 from q
 """
+
+# The latest response of each day as saved to a file (with a final newline).
+LATEST_SAVED_RESPONSES_SQL = """
+select fetch_date, arg_max(body, fetched_at) || chr(10) as body
+from rate_responses group by fetch_date
+"""

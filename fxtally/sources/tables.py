@@ -95,3 +95,23 @@ def load_if_empty(spark: SparkSession, table: str, rows: DataFrame) -> None:
 def materialize_result(spark: SparkSession, table: str, result: DataFrame) -> None:
     """Write the result in the table's column order, with the same empty-table guard."""
     load_if_empty(spark, table, result)
+
+
+def load_events_table(
+    spark: SparkSession, events: DataFrame, database: str, location: str
+) -> DataFrame:
+    """Create the namespace and an empty events table, load ``events`` once, return the table."""
+    create_database(spark, database, location)
+    name = create_table(spark, database, EVENTS_TABLE, schemas.EVENTS, f"{location}/{EVENTS_TABLE}")
+    load_if_empty(spark, name, events)
+    return spark.table(name)
+
+
+def write_result_table(
+    spark: SparkSession, result: DataFrame, database: str, location: str
+) -> DataFrame:
+    """Create the namespace and the result table, write ``result`` once, return the table."""
+    create_database(spark, database, location)
+    name = create_table(spark, database, RESULT_TABLE, schemas.RESULT, f"{location}/{RESULT_TABLE}")
+    materialize_result(spark, name, result)
+    return spark.table(name)
