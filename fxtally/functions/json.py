@@ -31,12 +31,13 @@ def _number_as_written(doc: Column, field: str, value: Column) -> Column:
     """The number token written for ``field`` in ``doc``, when it is ``value``.
 
     A VARIANT keeps a number's value but not its spelling (``2.0`` reads
-    back as ``2``).  The first ``"field": <number>`` token in the text is
-    used only if it parses to the same number; otherwise NULL.
+    back as ``2``).  The first ``"field": <number>`` token in the text that
+    parses to the same number is used (a nested member of the same name
+    with another value is skipped); NULL when there is none.
     """
-    token = F.regexp_extract(doc, '"' + field + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
-    same = token.try_cast("double") == value.cast("double")
-    return F.when((token != "") & same, token)
+    tokens = F.regexp_extract_all(doc, F.lit('"' + field + r'"\s*:\s*' + _NUMBER_TOKEN), F.lit(1))
+    target = value.cast("double")
+    return F.get(F.filter(tokens, lambda t: t.try_cast("double") == target), 0)
 
 
 def scalar_text(value: Column, doc: Column | None = None, field: str | None = None) -> Column:
