@@ -129,22 +129,36 @@ def fetch_to_archive(
     )
 
 
-def rates_replay(spark: SparkSession, root: str) -> DataFrame:
+def rates_replay(
+    spark: SparkSession, root: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Saved responses ``<root>/<YYYY-MM-DD>.json`` as ``fetch_date, fetched_at, body``.
 
-    ``fetched_at`` is the file's modification time.  An empty file raises,
-    as an empty service body would.  The binary file source is used because
-    it lists zero-byte files, which a text read would silently skip.
+    ``fetched_at`` is the file's modification time.  With ``start`` and
+    ``end``, every day of the range must have a saved, non-empty response:
+    a missing day raises, as a failed fetch would.  (Spark's file sources
+    skip zero-byte files, so an empty file counts as missing.)
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(root)
     name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
     day = F.regexp_extract(name, r"^(\d{4}-\d{2}-\d{2})\.json$", 1)
     checked = F.when(
-        (day == "") | (F.col("length") == 0),
-        F.raise_error(F.concat(F.lit("not a saved daily response: "), F.col("path"))),
+        day == "", F.raise_error(F.concat(F.lit("not a saved daily response: "), F.col("path")))
     ).otherwise(F.to_date(day, "yyyy-MM-dd"))
-    return files.select(
+    saved = files.select(
         checked.alias("fetch_date"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
     )
+    if start is None or end is None:
+        return saved
+    wanted = spark.range(1).select(F.explode(request_dates(start, end)).alias("_day"))
+    joined = wanted.join(saved, wanted["_day"] == saved["fetch_date"], "full_outer")
+    missing = F.raise_error(
+        F.concat(F.lit("no saved rates response for "), F.col("_day").cast("string"))
+    )
+    return joined.where(F.col("_day").isNotNull()).select(
+        F.when(F.col("body").isNull(), missing).otherwise(F.col("_day")).alias("fetch_date"),
+        "fetched_at",
+        "body",
+    )
