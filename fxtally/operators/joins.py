@@ -27,6 +27,7 @@ def rates_left_join(
     totals: DataFrame,
     rates: DataFrame,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    rates_fit: bool | None = None,
 ) -> DataFrame:
     """Left-join currency totals to every rate row of the same day and symbol.
 
@@ -34,7 +35,9 @@ def rates_left_join(
     deduplicated: a (date, symbol) with k rate rows yields k output rows, so
     repeated rates inflate counts and volumes downstream.  Unmatched totals
     survive once with a NULL rate.  Adds ``rate`` and ``rate_row`` (1 for a
-    matched rate row, 0 otherwise).
+    matched rate row, 0 otherwise).  ``rates_fit`` passes an earlier size
+    check (True: broadcast, False: shuffle join); by default the rates are
+    counted, up to ``max_broadcast_rows``.
     """
     r = rates.select(
         F.col("date").alias("_r_date"),
@@ -42,7 +45,10 @@ def rates_left_join(
         F.col("rate"),
         F.lit(1).alias("rate_row"),
     )
-    r = sized_broadcast(r, max_broadcast_rows)
+    if rates_fit is None:
+        r = sized_broadcast(r, max_broadcast_rows)
+    elif rates_fit:
+        r = F.broadcast(r)
     joined = totals.join(
         r,
         (totals["date"] == r["_r_date"]) & (totals["currency_symbol"] == r["_r_symbol"]),

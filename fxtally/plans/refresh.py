@@ -20,13 +20,33 @@ from fxtally.sources.events_csv import landing_day, parse_event_lines
 UNDATED_UNIT = "undated"
 
 
-def landing_days(lines: DataFrame) -> list:
-    """Distinct landing days of the lines, in order (NULL, for files outside the layout, last).
+STAGED_SCHEMA = "file_name string, line_no bigint, line string, landing_day date"
+
+
+def stage_by_landing_day(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Write the lines partitioned by landing day, so each run reads only its own day.
+
+    Days already staged are replaced, others kept; returns the staged table.
+    """
+    (
+        lines.select("file_name", "line_no", "line")
+        .withColumn("landing_day", landing_day(F.col("file_name")))
+        .repartition("landing_day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("landing_day")
+        .parquet(path)
+    )
+    return spark.read.schema(STAGED_SCHEMA).parquet(path)
+
+
+def landing_days(staged: DataFrame) -> list:
+    """Distinct landing days, in order (NULL, for files outside the layout, last).
 
     Only the distinct days reach the driver: one value per day.
     """
-    days = lines.select(landing_day(F.col("file_name")).alias("day")).distinct()
-    return [row.day for row in days.orderBy(F.col("day").asc_nulls_last()).collect()]
+    days = staged.select("landing_day").distinct()
+    return [row.landing_day for row in days.orderBy(F.col("landing_day").asc_nulls_last()).collect()]
 
 
 def refresh_day(store: VolumeStore, day_lines: DataFrame, unit: str) -> bool:
@@ -35,7 +55,7 @@ def refresh_day(store: VolumeStore, day_lines: DataFrame, unit: str) -> bool:
     merged = store.merged_units().where(F.col("unit") == unit).select("file_name")
     if files.join(merged, "file_name", "left_anti").isEmpty():
         return False
-    store.merge(parse_event_lines(day_lines), unit=unit, files=files)
+    store.merge(parse_event_lines(day_lines.drop("landing_day")), unit=unit, files=files)
     return True
 
 
@@ -44,10 +64,10 @@ def daily_volume_refresh(
 ) -> DataFrame:
     """Merge every landing day of ``lines`` in order and return the maintained table."""
     store = VolumeStore(spark, root, rates)
-    day_of = landing_day(F.col("file_name"))
-    for day in landing_days(lines):
+    staged = stage_by_landing_day(spark, lines, f"{root.rstrip('/')}/staged")
+    for day in landing_days(staged):
         if day is None:
-            refresh_day(store, lines.where(day_of.isNull()), UNDATED_UNIT)
+            refresh_day(store, staged.where(F.col("landing_day").isNull()), UNDATED_UNIT)
         else:
-            refresh_day(store, lines.where(day_of == F.lit(day)), day.isoformat())
+            refresh_day(store, staged.where(F.col("landing_day") == F.lit(day)), day.isoformat())
     return store.result()

@@ -75,10 +75,11 @@ def split_event_lines(lines: DataFrame) -> DataFrame:
 
     Header lines (``line_no`` 1) are included; callers drop them.
     """
-    parsed = lines.select(
-        "file_name", "line_no", "line",
-        F.from_csv(F.col("line"), _TEXT_SCHEMA, CSV_OPTIONS).alias("_cells"),
-    ).select("file_name", "line_no", "line", "_cells.*")
+    # The cells come out of a one-row generator rather than a projection:
+    # the optimizer would otherwise push the strictness filter below the
+    # parse and inline ``from_csv`` once for every cell the check reads.
+    cells = F.from_csv(F.col("line"), _TEXT_SCHEMA, CSV_OPTIONS)
+    parsed = lines.select("file_name", "line_no", "line", F.inline(F.array(cells)))
     return _typed(parsed, ["file_name", "line_no", "line"])
 
 

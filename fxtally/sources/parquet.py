@@ -8,12 +8,32 @@ from pyspark.sql.types import StructType
 from fxtally import schemas
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet table; with ``schema`` the columns are projected to it, in order."""
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the source has fewer splits than cores.
+
+    A small table, or one written as a single Parquet row group, is read by
+    one task, which then does all the JSON and CSV parsing alone.  Large
+    tables already arrive in many splits and are left as they are, so this
+    adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, parallel: bool = True
+) -> DataFrame:
+    """Read a Parquet table; with ``schema`` the columns are projected to it, in order.
+
+    With ``parallel``, rows are spread over the cluster's cores when the
+    table arrives in fewer splits (see :func:`spread`).
+    """
     df = spark.read.parquet(path)
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
+    return spread(df) if parallel else df
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -22,5 +42,5 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_rates(spark: SparkSession, path: str) -> DataFrame:
-    """The loaded rates table: date, rate, symbol."""
-    return read_table(spark, path, schemas.RATES)
+    """The loaded rates table: date, rate, symbol (small; never spread)."""
+    return read_table(spark, path, schemas.RATES, parallel=False)
