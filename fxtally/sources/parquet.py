@@ -23,12 +23,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, parallel: bool = True
+    spark: SparkSession, path: str, schema: StructType | None = None, parallel: bool = False
 ) -> DataFrame:
     """Read a Parquet table; with ``schema`` the columns are projected to it, in order.
 
-    With ``parallel``, rows are spread over the cluster's cores when the
-    table arrives in fewer splits (see :func:`spread`).
+    With ``parallel`` (for the large, parse-heavy event tables), rows are
+    spread over the cluster's cores when the table arrives in fewer splits
+    (see :func:`spread`).  Small tables are read as they are.
     """
     df = spark.read.parquet(path)
     if schema is not None:
@@ -38,9 +39,14 @@ def read_table(
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The loaded events table, as its sixteen typed columns."""
-    return read_table(spark, path, schemas.EVENTS)
+    return read_table(spark, path, schemas.EVENTS, parallel=True)
+
+
+def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A table of landed event CSV lines: file_name, line_no, line."""
+    return read_table(spark, path, parallel=True)
 
 
 def read_rates(spark: SparkSession, path: str) -> DataFrame:
     """The loaded rates table: date, rate, symbol (small; never spread)."""
-    return read_table(spark, path, schemas.RATES, parallel=False)
+    return read_table(spark, path, schemas.RATES)

@@ -7,7 +7,6 @@ import json
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from fxtally import schemas
 from fxtally.plans.landing import events_csv_validate, landing_day_impact
