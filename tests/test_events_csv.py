@@ -16,7 +16,7 @@ from tests.helpers import SPARK_ERRORS, event_lines, lines_frame, write_files
 
 
 def split_csv(line: str) -> list[str | None]:
-    """Reference splitter: quoted cells unquoted, "" -> ", empty unquoted cell -> None."""
+    """Plain-Python splitter: quoted cells unquoted, "" -> ", empty unquoted cell -> None."""
     cells, i, n = [], 0, len(line)
     while True:
         if i < n and line[i] == '"':
@@ -56,7 +56,7 @@ def parse_ts(text):
     return moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
-def reference_scan(lines):
+def python_scan(lines):
     out = []
     for file_name, line_no, line in lines:
         if line_no == 1:
@@ -81,9 +81,9 @@ def utc(spark):
     spark.conf.unset("spark.sql.session.timeZone")
 
 
-def test_scan_matches_reference_parser(spark, data_dir, utc):
+def test_scan_matches_plain_python_parser(spark, data_dir, utc):
     lines = spark.read.parquet(f"{data_dir}/sf0.01/event_files.parquet")
-    expected = reference_scan([tuple(r) for r in lines.collect()])
+    expected = python_scan([tuple(r) for r in lines.collect()])
     got = [tuple(r) for r in parse_event_lines(lines).collect()]
     assert sorted(got, key=lambda r: (r[0], r[1])) == sorted(expected, key=lambda r: (r[0], r[1]))
 
@@ -102,6 +102,8 @@ def test_golden_lines_keep_text_exactly(spark, utc):
     assert (odd.ts, odd.event, odd.project_id, odd.source, odd.props) == (None, "e", 1, "", None)
 
 
+# Made-up malformed lines: a short row, a long row, non-integer ids, an
+# unreadable time, broken JSON and an empty quoted JSON cell.
 @pytest.mark.parametrize(
     "bad",
     [
@@ -142,9 +144,9 @@ def test_validate_header_and_empty_files(spark):
     }
 
 
-def test_landing_day_impact_matches_reference(spark, data_dir, utc):
+def test_landing_day_impact_matches_plain_python_count(spark, data_dir, utc):
     lines = spark.read.parquet(f"{data_dir}/sf0.01/event_files.parquet")
-    scanned = reference_scan([tuple(r) for r in lines.collect()])
+    scanned = python_scan([tuple(r) for r in lines.collect()])
     groups: dict = {}
     for row in scanned:
         landing = dt.date.fromisoformat(re.search(r"raw/events/([^/]+)/", row[0]).group(1))

@@ -36,6 +36,8 @@ def test_bodies_without_quotes_give_no_rows(spark, body):
     assert rate_records(responses(spark, (D15, at(0), body))).count() == 0
 
 
+# Made-up broken bodies: malformed JSON, an empty body, a quoted rate and
+# invalid quote times.
 @pytest.mark.parametrize(
     "body",
     [
@@ -118,6 +120,7 @@ def test_ndjson_scan_both_layouts(spark, scratch):
     ]
 
 
+# Made-up malformed rate lines.
 @pytest.mark.parametrize(
     "line",
     [
