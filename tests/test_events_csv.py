@@ -81,8 +81,9 @@ def utc(spark):
     spark.conf.unset("spark.sql.session.timeZone")
 
 
-def test_scan_matches_plain_python_parser(spark, data_dir, utc):
-    lines = spark.read.parquet(f"{data_dir}/sf0.01/event_files.parquet")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_scan_matches_plain_python_parser(spark, data_dir, utc, tables):
+    lines = spark.read.parquet(f"{data_dir}/{tables}/event_files.parquet")
     expected = python_scan([tuple(r) for r in lines.collect()])
     got = [tuple(r) for r in parse_event_lines(lines).collect()]
     assert sorted(got, key=lambda r: (r[0], r[1])) == sorted(expected, key=lambda r: (r[0], r[1]))
@@ -144,8 +145,9 @@ def test_validate_header_and_empty_files(spark):
     }
 
 
-def test_landing_day_impact_matches_plain_python_count(spark, data_dir, utc):
-    lines = spark.read.parquet(f"{data_dir}/sf0.01/event_files.parquet")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_landing_day_impact_matches_plain_python_count(spark, data_dir, utc, tables):
+    lines = spark.read.parquet(f"{data_dir}/{tables}/event_files.parquet")
     scanned = python_scan([tuple(r) for r in lines.collect()])
     groups: dict = {}
     for row in scanned:
