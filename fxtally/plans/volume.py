@@ -26,6 +26,7 @@ from fxtally.operators.aggregates import (
     daily_currency_totals,
     daily_project_totals,
     exact_sum,
+    ordered_sum,
 )
 from fxtally.operators.amounts import EVENT_AMOUNTS_SQL, with_amounts, with_symbol
 from fxtally.operators.joins import rates_left_join, sized_broadcast, with_usd
@@ -71,7 +72,7 @@ def daily_project_currency_volume(events: DataFrame, rates: DataFrame) -> DataFr
         F.first("num_transactions").alias("num_transactions"),
         F.first("currency_value").alias("currency_value"),
         F.sum("rate_row").cast("bigint").alias("rate_rows"),
-        F.sum("usd").alias("volume_usd"),
+        ordered_sum(F.col("usd")).alias("volume_usd"),
     )
 
 
@@ -87,7 +88,7 @@ def daily_currency_volume_usd(events: DataFrame, rates: DataFrame) -> DataFrame:
         F.first("num_transactions").alias("num_transactions"),
         F.first("currency_value").alias("currency_value"),
         F.sum("rate_row").cast("bigint").alias("rate_rows"),
-        F.sum("usd").alias("volume_usd"),
+        ordered_sum(F.col("usd")).alias("volume_usd"),
     )
 
 
@@ -178,7 +179,9 @@ totals as (
   from amounts group by all
 )
 select t.date, t.project_id, cast(sum(t.n) as bigint) as num_transactions,
-       sum(cast(t.v as double) / r.rate) as total_volume_usd
+       list_reduce(list_sort(list(cast(t.v as double) / r.rate)
+                             filter (where t.v is not null and r.rate is not null)),
+                   lambda a, b: a + b) as total_volume_usd
 from totals t left join fx_rates r on t.date = r.date and t.currency_symbol = r.symbol
 group by t.date, t.project_id
 order by t.date nulls first, t.project_id nulls first
@@ -195,7 +198,9 @@ DAILY_PROJECT_CURRENCY_VOLUME_SQL = f"""
 with totals as ({DAILY_CURRENCY_TOTALS_SQL})
 select t.date, t.project_id, t.currency_symbol, any_value(t.num_transactions) as num_transactions,
        any_value(t.currency_value) as currency_value, count(r.symbol) as rate_rows,
-       sum(cast(t.currency_value as double) / r.rate) as volume_usd
+       list_reduce(list_sort(list(cast(t.currency_value as double) / r.rate)
+                             filter (where t.currency_value is not null and r.rate is not null)),
+                   lambda a, b: a + b) as volume_usd
 from totals t left join fx_rates r on t.date = r.date and t.currency_symbol = r.symbol
 group by t.date, t.project_id, t.currency_symbol
 """
@@ -208,7 +213,9 @@ totals as (
 )
 select t.date, t.currency_symbol, any_value(t.num_transactions) as num_transactions,
        any_value(t.currency_value) as currency_value, count(r.symbol) as rate_rows,
-       sum(cast(t.currency_value as double) / r.rate) as volume_usd
+       list_reduce(list_sort(list(cast(t.currency_value as double) / r.rate)
+                             filter (where t.currency_value is not null and r.rate is not null)),
+                   lambda a, b: a + b) as volume_usd
 from totals t left join fx_rates r on t.date = r.date and t.currency_symbol = r.symbol
 group by t.date, t.currency_symbol
 """

@@ -94,3 +94,13 @@ def test_counts_sum_to_events_with_unique_rates(spark, data_dir):
     rates = read_rates(spark, f"{data_dir}/sf0.001/fx_rates.parquet").dropDuplicates(["date", "symbol"])
     total = daily_project_volume(events, rates).agg(F.sum("num_transactions")).first()[0]
     assert total == events.count()
+
+
+def test_totals_do_not_depend_on_partitioning(spark, data_dir):
+    from fxtally.sources.parquet import read_events, read_rates
+
+    events = read_events(spark, f"{data_dir}/sf0.01/market_events.parquet")
+    rates = read_rates(spark, f"{data_dir}/sf0.01/fx_rates.parquet")
+    one = daily_project_volume(events.coalesce(1), rates).collect()
+    many = daily_project_volume(events.repartition(13, "ident"), rates).collect()
+    assert [tuple(r) for r in one] == [tuple(r) for r in many]
