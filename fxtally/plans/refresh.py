@@ -40,32 +40,36 @@ def stage_by_landing_day(spark: SparkSession, lines: DataFrame, path: str) -> Da
     return spark.read.schema(STAGED_SCHEMA).parquet(path)
 
 
-def landing_days(staged: DataFrame) -> list:
-    """Distinct landing days, in order (NULL, for files outside the layout, last).
+def pending_days(staged: DataFrame, store: VolumeStore) -> list:
+    """Landing days with at least one file not yet merged, in order (NULL last).
 
-    Only the distinct days reach the driver: one value per day.
+    One job compares every staged file with the ledger; only the distinct
+    pending days reach the driver, one value per day.
     """
-    days = staged.select("landing_day").distinct()
-    return [row.landing_day for row in days.orderBy(F.col("landing_day").asc_nulls_last()).collect()]
+    unit = F.coalesce(F.col("landing_day").cast("string"), F.lit(UNDATED_UNIT))
+    files = staged.select("file_name", unit.alias("unit"), "landing_day").distinct()
+    merged = store.merged_units()
+    pending = files.join(merged, ["file_name", "unit"], "left_anti").select("landing_day").distinct()
+    return [r.landing_day for r in pending.orderBy(F.col("landing_day").asc_nulls_last()).collect()]
 
 
-def refresh_day(store: VolumeStore, day_lines: DataFrame, unit: str) -> bool:
-    """Merge one landing day's lines; returns False when all its files were merged before."""
+def refresh_day(store: VolumeStore, day_lines: DataFrame, unit: str) -> None:
+    """Merge one landing day's lines as one unit, replacing its earlier contribution."""
     files = day_lines.select("file_name").distinct()
-    merged = store.merged_units().where(F.col("unit") == unit).select("file_name")
-    if files.join(merged, "file_name", "left_anti").isEmpty():
-        return False
     store.merge(parse_event_lines(day_lines.drop("landing_day")), unit=unit, files=files)
-    return True
 
 
 def daily_volume_refresh(
     spark: SparkSession, lines: DataFrame, rates: DataFrame, root: str
 ) -> DataFrame:
-    """Merge every landing day of ``lines`` in order and return the maintained table."""
+    """Merge every landing day of ``lines`` in order and return the maintained table.
+
+    Days whose files are all in the ledger are skipped; a day with a new
+    file is merged again whole.
+    """
     store = VolumeStore(spark, root, rates)
     staged = stage_by_landing_day(spark, lines, f"{root.rstrip('/')}/staged")
-    for day in landing_days(staged):
+    for day in pending_days(staged, store):
         if day is None:
             refresh_day(store, staged.where(F.col("landing_day").isNull()), UNDATED_UNIT)
         else:

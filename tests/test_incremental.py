@@ -90,3 +90,15 @@ def test_streaming_matches_batch_after_every_batch_and_restart(spark, scratch, d
     query.awaitTermination()
     assert_same(as_dict(store.result()), as_dict(daily_project_volume(events, rates)))
     assert store.result().columns == [f.name for f in schemas.RESULT.fields]
+
+
+def test_refresh_remerges_a_day_that_gained_a_file(spark, scratch):
+    rates = golden_rates(spark)
+    first = lines_frame(spark, {
+        "raw/events/2024-04-15/a.csv": [HEADER, *GOLDEN_EVENT_LINES[:4]],
+        "raw/events/2024-04-16/b.csv": [HEADER, *GOLDEN_EVENT_LINES[4:10]],
+    })
+    daily_volume_refresh(spark, first, rates, scratch)
+    later = split_days(spark)
+    want = as_dict(daily_project_volume(events_csv_scan(later), rates))
+    assert_same(as_dict(daily_volume_refresh(spark, later, rates, scratch)), want)
