@@ -37,15 +37,6 @@ RESULT = T.StructType([
     T.StructField("total_volume_usd", T.DoubleType(), True),
 ])
 
-# One quote inside a rates-service response body.
-QUOTE = T.StructType([
-    T.StructField("time", T.StringType(), True),
-    T.StructField("asset_id_quote", T.StringType(), True),
-    T.StructField("rate", T.DoubleType(), True),
-])
-
-RATE_RESPONSE = T.StructType([T.StructField("rates", T.ArrayType(QUOTE), True)])
-
 # Exact type of native-currency amounts.
 AMOUNT = T.DecimalType(38, 9)
 
