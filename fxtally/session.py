@@ -21,8 +21,7 @@ def shared_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if value:
         return value
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    return jdir.get() if jdir.isDefined() else None
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_subdir(root: str, prefix: str) -> str:
