@@ -172,3 +172,38 @@ def test_folded_symbol(spark):
     got = [r.f for r in df.select(folded_symbol(F.col("s")).alias("f")).collect()]
     assert got == ["SFL", "MATIC", "SFL", "USDCE", None]
     assert fold_text("　sfl\t") == "SFL"
+
+
+def test_amounts_match_python_decimal_on_generated_text(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    rng = random.Random(7)
+    cases = []
+    for _ in range(3000):
+        digits = rng.randint(1, 25)
+        whole = str(rng.randint(0, 10**digits - 1))
+        frac = "".join(rng.choice("0123456789") for _ in range(rng.randint(0, 14)))
+        text = whole + ("." + frac if frac else "")
+        if rng.random() < 0.2:
+            text = "-" + text
+        if rng.random() < 0.1:
+            text = f"{text}e{rng.randint(-5, 5)}"
+        symbol = rng.choice(["MATIC", "SFL", "matic", None])
+        cases.append((symbol, text))
+
+    def expected(symbol, text):
+        with localcontext() as ctx:
+            ctx.prec = 80
+            value = Decimal(text)
+            if symbol == "MATIC":
+                value = value / Decimal(10) ** 18
+            rounded = value.quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP)
+        return rounded if abs(rounded) < Decimal(10) ** 29 else "overflow"
+
+    fits = [(s, t) for s, t in cases if expected(s, t) != "overflow"]
+    df = spark.createDataFrame(fits, "s string, t string")
+    got = df.select("s", "t", scale_amount(F.col("t"), F.col("s")).alias("a")).collect()
+    assert len(got) == len(fits) > 1000
+    for row in got:
+        assert row.a == expected(row.s, row.t), (row.s, row.t, row.a)
