@@ -66,5 +66,13 @@ def json_scalar(doc: Column, field: str) -> Column:
 
 
 def is_valid_json(text: Column) -> Column:
-    """True when ``text`` parses as JSON (NULL stays NULL)."""
-    return F.when(text.isNotNull(), F.try_parse_json(text).isNotNull())
+    """True when ``text`` is one JSON document (NULL stays NULL).
+
+    Spark's JSON parser stops after the first complete value and ignores
+    what follows, so ``{} x`` would pass a plain parse.  Parsing the text as
+    the only element of an array makes trailing text a syntax error, or a
+    second element, and both are rejected.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    elements = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.when(text.isNotNull(), F.coalesce(F.size(elements) == 1, F.lit(False)))

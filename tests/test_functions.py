@@ -207,3 +207,26 @@ def test_amounts_match_python_decimal_on_generated_text(spark):
     assert len(got) == len(fits) > 1000
     for row in got:
         assert row.a == expected(row.s, row.t), (row.s, row.t, row.a)
+
+
+@pytest.mark.parametrize(
+    "text, valid",
+    [
+        ('{"a":1}', True),
+        ("[]", True),
+        ('"x"', True),
+        ("null", True),
+        ('{"a":"b]"}', True),
+        ("{} x", False),
+        ("{}}", False),
+        ("{} {}", False),
+        ("{}, {}", False),
+        ("{bad", False),
+        ("", False),
+        (None, None),
+    ],
+)
+def test_is_valid_json_rejects_trailing_text(spark, text, valid):
+    from fxtally.functions.json import is_valid_json
+
+    assert one(spark, is_valid_json(F.col("x")), value=text) == valid
