@@ -124,6 +124,11 @@ def landing_day_impact(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_day_impact(_lines(spark, folder))
 
 
+def late_volume_revision(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event day, the rows and USD volume that landed on a later day."""
+    return landing.late_volume_revision(_lines(spark, folder), _rates(spark, folder))
+
+
 def rates_ndjson_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Strict scan of landed rate NDJSON lines into date, rate and symbol."""
     return parse_rate_lines(_table(spark, folder, "rate_files"))

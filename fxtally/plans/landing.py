@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxtally.functions.dates import event_date
+from fxtally.operators.aggregates import exact_sum, ordered_sum
+from fxtally.operators.amounts import with_amounts
+from fxtally.operators.joins import rates_left_join, with_usd
 from fxtally.sources.events_csv import landing_day, parse_event_lines, validate_event_files
 
 
@@ -35,3 +38,41 @@ def landing_day_impact(lines: DataFrame) -> DataFrame:
         F.count_distinct("file_name").alias("files"),
     )
     return out.withColumn("late", F.col("event_date") < F.col("landing_day"))
+
+
+def late_volume_revision(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per UTC event day, how much of its rows and USD volume landed on a later day.
+
+    A row is late when its event day is before the landing day of its
+    file; a row without a time is never late.  Volumes follow the daily
+    volume rules (currency groups priced with every matching rate row, NULL
+    when nothing is priced), split into late and on-time groups.
+    ``late_volume_share`` is ``late_volume_usd / volume_usd`` (NULL when the
+    day has no priced volume, or it sums to 0): the part of a day's first
+    published volume that later files revised.
+    """
+    events = parse_event_lines(lines).withColumn("landing_day", landing_day(F.col("file_name")))
+    amounts = with_amounts(events.select("ts", "project_id", "props", "nums", "landing_day"))
+    amounts = amounts.withColumn(
+        "late", F.coalesce(F.col("date") < F.col("landing_day"), F.lit(False))
+    )
+    totals = amounts.groupBy("date", "project_id", "currency_symbol", "late").agg(
+        F.count(F.lit(1)).alias("num_transactions"),
+        exact_sum(F.col("amount"), "currency_value"),
+    )
+    rows = totals.groupBy("date").agg(
+        F.sum("num_transactions").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("num_transactions"))), F.lit(0))
+        .alias("late_rows"),
+    )
+    priced = with_usd(rates_left_join(totals, rates))
+    volume = priced.groupBy(F.col("date").alias("_day")).agg(
+        ordered_sum(F.col("usd")).alias("volume_usd"),
+        ordered_sum(F.when(F.col("late"), F.col("usd"))).alias("late_volume_usd"),
+    )
+    joined = rows.join(volume, rows["date"].eqNullSafe(volume["_day"]), "left")
+    share = F.when(F.col("volume_usd") != 0, F.col("late_volume_usd") / F.col("volume_usd"))
+    return joined.select(
+        "date", "rows", "late_rows", "volume_usd", "late_volume_usd",
+        share.alias("late_volume_share"),
+    )

@@ -181,3 +181,40 @@ def test_read_events_csv_rejects_bad_file(spark, scratch):
     write_files(scratch, {"raw/events/2024-04-15/e.csv": [HEADER, "a,b"]})
     with pytest.raises(SPARK_ERRORS, match="malformed event line"):
         read_events_csv(spark, f"{scratch}/raw/events").collect()
+
+
+def test_late_volume_revision_agrees_with_volume_and_landing(spark, data_dir, utc):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from fxtally.plans.landing import events_csv_scan, late_volume_revision
+    from fxtally.plans.volume import daily_project_volume
+    from fxtally.sources.parquet import read_rates
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.01/event_files.parquet")
+    rates = read_rates(spark, f"{data_dir}/sf0.01/fx_rates.parquet")
+    got = {r.date: r for r in late_volume_revision(lines, rates).collect()}
+
+    scanned = events_csv_scan(lines)
+    per_day = scanned.groupBy(F.to_date("ts").alias("date")).count().collect()
+    assert {r.date: r["count"] for r in per_day} == {d: r.rows for d, r in got.items()}
+
+    late = {}
+    for r in landing_day_impact(lines).collect():
+        if r.late:
+            late[r.event_date] = late.get(r.event_date, 0) + r.lines
+    assert {d: r.late_rows for d, r in got.items() if r.late_rows} == late
+    assert late, "the tables promise late rows"
+
+    volume = {}
+    for r in daily_project_volume(scanned, rates).collect():
+        if r.total_volume_usd is not None:
+            volume[r.date] = volume.get(r.date, 0.0) + r.total_volume_usd
+    for day, row in got.items():
+        if day in volume:
+            assert math.isclose(row.volume_usd, volume[day], rel_tol=1e-9)
+        else:
+            assert row.volume_usd is None
+        if row.late_rows == 0:
+            assert row.late_volume_usd is None
