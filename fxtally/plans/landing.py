@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxtally.functions.dates import event_date
-from fxtally.operators.aggregates import exact_sum, ordered_sum
+from fxtally.operators.aggregates import exact_sum
 from fxtally.operators.amounts import with_amounts
 from fxtally.operators.joins import rates_left_join, with_usd
 from fxtally.sources.events_csv import landing_day, parse_event_lines, validate_event_files
@@ -66,9 +66,11 @@ def late_volume_revision(lines: DataFrame, rates: DataFrame) -> DataFrame:
         .alias("late_rows"),
     )
     priced = with_usd(rates_left_join(totals, rates))
+    # A day spans every project, so its terms grow with the number of
+    # projects: sum them with a partial aggregate rather than an ordered list.
     volume = priced.groupBy(F.col("date").alias("_day")).agg(
-        ordered_sum(F.col("usd")).alias("volume_usd"),
-        ordered_sum(F.when(F.col("late"), F.col("usd"))).alias("late_volume_usd"),
+        F.sum("usd").alias("volume_usd"),
+        F.sum(F.when(F.col("late"), F.col("usd"))).alias("late_volume_usd"),
     )
     joined = rows.join(volume, rows["date"].eqNullSafe(volume["_day"]), "left")
     share = F.when(F.col("volume_usd") != 0, F.col("late_volume_usd") / F.col("volume_usd"))
