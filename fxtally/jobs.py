@@ -65,6 +65,11 @@ def unpriced_volume(spark: SparkSession, folder: str) -> DataFrame:
     return volume.unpriced_volume(_events(spark, folder), _rates(spark, folder))
 
 
+def rate_gap_fill_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unpriced day and currency, the nearest rates and the volume carrying would add."""
+    return volume.rate_gap_fill_preview(_events(spark, folder), _rates(spark, folder))
+
+
 def volume_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, event rows against reported transactions, showing inflation by repeated rates."""
     return volume.volume_reconciliation(_events(spark, folder), _rates(spark, folder))

@@ -18,9 +18,11 @@ division and shrinks the joined side from events to currency groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxtally.functions.amounts import convert_to_usd
+
 from fxtally.operators.aggregates import (
     CURRENCY_KEYS,
     daily_currency_totals,
@@ -140,6 +142,58 @@ def unpriced_volume(events: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def rate_gap_fill_preview(events: DataFrame, rates: DataFrame) -> DataFrame:
+    """For each unpriced (date, currency), the nearest rates before and after it.
+
+    Sizes what carrying rates forward would add, without changing the
+    volume rules: ``carried_volume_usd`` is ``currency_value`` divided by
+    the nearest earlier day's rate.  A day's rate is the mean of its
+    non-NULL, non-zero rate rows (a zero rate prices nothing).  Only groups
+    with a non-NULL date and symbol are listed.  The lookup is a window over one symbol's days (priced and
+    unpriced), so its size follows the calendar, not the events, and no
+    pairs of days are formed.
+    """
+    gaps = unpriced_volume(events, rates).where(
+        F.col("date").isNotNull() & F.col("currency_symbol").isNotNull()
+    )
+    daily = (
+        rates.where((F.col("rate") != 0) & F.col("date").isNotNull()
+                    & F.col("symbol").isNotNull())
+        .groupBy(F.col("symbol").alias("currency_symbol"), "date")
+        .agg(F.avg("rate").alias("day_rate"))
+    )
+    days = gaps.select(
+        "currency_symbol", "date", "num_transactions", "currency_value",
+        F.lit(None).cast("double").alias("day_rate"),
+    ).unionByName(
+        daily.select(
+            "currency_symbol", "date",
+            F.lit(None).cast("bigint").alias("num_transactions"),
+            F.lit(None).cast("decimal(38,9)").alias("currency_value"),
+            "day_rate",
+        )
+    )
+    before = Window.partitionBy("currency_symbol").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    after = Window.partitionBy("currency_symbol").orderBy("date").rowsBetween(
+        1, Window.unboundedFollowing
+    )
+    rated_day = F.when(F.col("day_rate").isNotNull(), F.col("date"))
+    looked_up = days.select(
+        "*",
+        F.last(rated_day, ignorenulls=True).over(before).alias("prev_rate_date"),
+        F.last(F.col("day_rate"), ignorenulls=True).over(before).alias("prev_rate"),
+        F.first(rated_day, ignorenulls=True).over(after).alias("next_rate_date"),
+        F.first(F.col("day_rate"), ignorenulls=True).over(after).alias("next_rate"),
+    )
+    return looked_up.where(F.col("num_transactions").isNotNull()).select(
+        "date", "currency_symbol", "num_transactions", "currency_value",
+        "prev_rate_date", "prev_rate", "next_rate_date", "next_rate",
+        convert_to_usd(F.col("currency_value"), F.col("prev_rate")).alias("carried_volume_usd"),
+    )
+
+
 def volume_reconciliation(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Per day: event rows against the transactions the volume job reports.
 
@@ -246,3 +300,36 @@ select a.date, count(*) as events,
 from amounts a left join k on a.date = k.date and a.currency_symbol = k.symbol
 group by a.date
 """
+
+RATE_GAP_FILL_PREVIEW_SQL = f"""
+with gaps as (
+  select * from ({UNPRICED_VOLUME_SQL}) u where date is not null and currency_symbol is not null
+),
+daily as (
+  select symbol as currency_symbol, date, avg(rate) as day_rate from fx_rates
+  where rate <> 0 and date is not null and symbol is not null group by all
+),
+days as (
+  select currency_symbol, date, num_transactions, currency_value, cast(null as double) as day_rate
+  from gaps
+  union all
+  select currency_symbol, date, null, null, day_rate from daily
+),
+looked_up as (
+  select *,
+    last_value(case when day_rate is not null then date end ignore nulls) over before_day
+      as prev_rate_date,
+    last_value(day_rate ignore nulls) over before_day as prev_rate,
+    first_value(case when day_rate is not null then date end ignore nulls) over after_day
+      as next_rate_date,
+    first_value(day_rate ignore nulls) over after_day as next_rate
+  from days
+  window before_day as (partition by currency_symbol order by date
+                        rows between unbounded preceding and 1 preceding),
+         after_day as (partition by currency_symbol order by date
+                       rows between 1 following and unbounded following)
+)
+select date, currency_symbol, num_transactions, currency_value, prev_rate_date, prev_rate,
+       next_rate_date, next_rate, cast(currency_value as double) / prev_rate as carried_volume_usd
+from looked_up where num_transactions is not null
+"""
