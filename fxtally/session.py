@@ -21,7 +21,11 @@ def shared_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) only have the setting.
+        return None
 
 
 def fresh_subdir(root: str, prefix: str) -> str:

@@ -16,10 +16,13 @@ def spread(df: DataFrame) -> DataFrame:
     tables already arrive in many splits and are left as they are, so this
     adds no shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) read as they are.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(
