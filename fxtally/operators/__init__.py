@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: amounts, aggregates, joins, ordering, audits."""

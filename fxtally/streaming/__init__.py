@@ -1,0 +1 @@
+"""Structured Streaming maintenance of the daily volume table."""
