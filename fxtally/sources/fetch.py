@@ -73,7 +73,12 @@ class HttpTransport:
 
 
 class ArchiveTransport:
-    """Serve saved responses ``<root>/<YYYY-MM-DD>.json`` instead of calling the service."""
+    """Serve saved responses ``<root>/<YYYY-MM-DD>.json`` instead of calling the service.
+
+    Files are opened by the Python workers, so ``root`` must be a folder
+    every executor can read as a local path (a shared mount).  Archives on
+    other file systems are read with :func:`rates_replay` instead.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
