@@ -39,6 +39,15 @@ RESPONSE_SCHEMA = "fetch_date date, fetched_at timestamp, body string"
 Transport = Callable[[dt.date], "tuple[int, str]"]
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path; other paths unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def rates_path(day: dt.date) -> str:
     """Request path for all USD-based rates of ``day``."""
     return f"exchangerate/USD?time={day.isoformat()}"
@@ -81,7 +90,7 @@ class ArchiveTransport:
     """
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
+        self.root = local_path(root).rstrip("/")
 
     def __call__(self, day: dt.date) -> tuple[int, str]:
         path = f"{self.root}/{day.isoformat()}.json"

@@ -71,3 +71,11 @@ def test_replay_rejects_empty_or_missing_day(spark, scratch):
 
 def test_request_path():
     assert rates_path(dt.date(2024, 4, 5)) == "exchangerate/USD?time=2024-04-05"
+
+
+def test_local_path():
+    from fxtally.sources.fetch import local_path
+
+    assert local_path("file:///tmp/a") == "/tmp/a"
+    assert local_path("file:/tmp/a") == "/tmp/a"
+    assert local_path("/tmp/a") == "/tmp/a"
