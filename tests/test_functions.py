@@ -230,3 +230,49 @@ def test_is_valid_json_rejects_trailing_text(spark, text, valid):
     from fxtally.functions.json import is_valid_json
 
     assert one(spark, is_valid_json(F.col("x")), value=text) == valid
+
+
+def test_event_times_match_python_on_generated_text(spark):
+    import random
+
+    rng = random.Random(11)
+    utc = dt.timezone.utc
+    cases = []
+    for _ in range(2000):
+        instant = dt.datetime(2024, 1, 1, tzinfo=utc) + dt.timedelta(
+            seconds=rng.randint(0, 200 * 86400), microseconds=rng.choice([0, 123000, 999000])
+        )
+        form = rng.choice(["space", "zulu", "offset"])
+        if form == "space":
+            text = instant.strftime("%Y-%m-%d %H:%M:%S")
+            if instant.microsecond:
+                text += f".{instant.microsecond // 1000:03d}"
+        elif form == "zulu":
+            text = instant.replace(microsecond=0).strftime("%Y-%m-%dT%H:%M:%SZ")
+            instant = instant.replace(microsecond=0)
+        else:
+            minutes = rng.choice([-300, -210, 0, 60, 330, 345, 540])
+            zone = dt.timezone(dt.timedelta(minutes=minutes))
+            local = instant.replace(microsecond=0).astimezone(zone)
+            text = local.strftime("%Y-%m-%dT%H:%M:%S") + local.strftime("%z")[:3] + ":" + \
+                local.strftime("%z")[3:]
+            instant = instant.replace(microsecond=0)
+        cases.append((text, instant.replace(tzinfo=None), instant.date()))
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(t,) for t, _, _ in cases], "t string")
+        parsed = df.select(parse_event_ts(F.col("t")).alias("ts"))
+        got = parsed.select(event_date(F.col("ts")).alias("day")).collect()
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    # Timestamps are compared as UTC instants: format them in UTC on the Python side.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        as_utc = [r.u for r in spark.createDataFrame([(t,) for t, _, _ in cases], "t string")
+                  .select(parse_event_ts(F.col("t")).cast("string").alias("u")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    for (text, instant, day), row, text_utc in zip(cases, got, as_utc):
+        assert dt.datetime.fromisoformat(text_utc) == instant, text
+        assert row.day == day, text
