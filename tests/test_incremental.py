@@ -102,3 +102,40 @@ def test_refresh_remerges_a_day_that_gained_a_file(spark, scratch):
     later = split_days(spark)
     want = as_dict(daily_project_volume(events_csv_scan(later), rates))
     assert_same(as_dict(daily_volume_refresh(spark, later, rates, scratch)), want)
+
+
+def test_streaming_recovers_from_a_crash_inside_a_batch(spark, scratch, data_dir, monkeypatch):
+    from fxtally.plans import volume_store
+
+    events = read_events(spark, f"{data_dir}/sf0.001/market_events.parquet")
+    rates = read_rates(spark, f"{data_dir}/sf0.001/fx_rates.parquet")
+    source = f"{scratch}/incoming"
+    for i in range(3):
+        events.where(F.pmod(F.xxhash64("ident", "ts"), F.lit(3)) == i).write.parquet(
+            f"{source}/part-{i}"
+        )
+    store_root, checkpoint = f"{scratch}/store", f"{scratch}/checkpoint"
+
+    # Fail the second batch after its totals are written, before its result rows.
+    original = volume_store.VolumeStore._overwrite
+    calls = {"n": 0}
+
+    def crashing(df, path, partition):
+        calls["n"] += 1
+        if calls["n"] == 4:
+            raise RuntimeError("simulated crash")  # made up for the test
+        original(df, path, partition)
+
+    monkeypatch.setattr(volume_store.VolumeStore, "_overwrite", staticmethod(crashing))
+    stream = event_stream(spark, f"{source}/*", max_files_per_trigger=1)
+    query, _ = start_incremental_volume(spark, stream, rates, store_root, checkpoint,
+                                        available_now=True)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    monkeypatch.setattr(volume_store.VolumeStore, "_overwrite", staticmethod(original))
+
+    stream = event_stream(spark, f"{source}/*", max_files_per_trigger=1)
+    query, store = start_incremental_volume(spark, stream, rates, store_root, checkpoint,
+                                            available_now=True)
+    query.awaitTermination()
+    assert_same(as_dict(store.result()), as_dict(daily_project_volume(events, rates)))
