@@ -139,3 +139,27 @@ def test_streaming_recovers_from_a_crash_inside_a_batch(spark, scratch, data_dir
                                             available_now=True)
     query.awaitTermination()
     assert_same(as_dict(store.result()), as_dict(daily_project_volume(events, rates)))
+
+
+def test_refresh_recovers_from_a_crash_inside_a_run(spark, scratch, monkeypatch):
+    from fxtally.plans import volume_store
+
+    lines, rates = split_days(spark), golden_rates(spark)
+    original = volume_store.VolumeStore._overwrite
+    calls = {"n": 0}
+
+    def crashing(df, path, partition):
+        calls["n"] += 1
+        # Day one writes totals, result and ledger; day two crashes after its
+        # totals, on its result write.
+        if calls["n"] == 5:
+            raise RuntimeError("simulated crash")  # made up for the test
+        original(df, path, partition)
+
+    monkeypatch.setattr(volume_store.VolumeStore, "_overwrite", staticmethod(crashing))
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        daily_volume_refresh(spark, lines, rates, scratch)
+    monkeypatch.setattr(volume_store.VolumeStore, "_overwrite", staticmethod(original))
+
+    want = as_dict(daily_project_volume(events_csv_scan(lines), rates))
+    assert_same(as_dict(daily_volume_refresh(spark, lines, rates, scratch)), want)
