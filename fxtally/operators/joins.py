@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from fxtally.functions.amounts import convert_to_usd
 
-# Largest rates table that is shipped whole to every task.  A daily
-# series per symbol stays far below this; past it the join falls back to
-# a shuffle join on (date, symbol).
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest rates table that is shipped whole to every executor: at about
+# 40 bytes a row (date, symbol, rate) this caps the broadcast near 40 MB
+# before hash-table overhead.  A daily series per symbol stays far below
+# it; past it the join falls back to a shuffle join on (date, symbol),
+# where AQE splits skewed keys.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
