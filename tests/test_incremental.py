@@ -163,3 +163,21 @@ def test_refresh_recovers_from_a_crash_inside_a_run(spark, scratch, monkeypatch)
 
     want = as_dict(daily_project_volume(events_csv_scan(lines), rates))
     assert_same(as_dict(daily_volume_refresh(spark, lines, rates, scratch)), want)
+
+
+def test_streaming_result_is_current_after_each_batch(spark, scratch, data_dir):
+    events = read_events(spark, f"{data_dir}/sf0.001/market_events.parquet")
+    rates = read_rates(spark, f"{data_dir}/sf0.001/fx_rates.parquet")
+    source = f"{scratch}/incoming"
+    store_root, checkpoint = f"{scratch}/store", f"{scratch}/checkpoint"
+    seen = None
+    for i in range(3):
+        # Each arrival is one file; rows arrive out of event order.
+        chunk = events.where(F.pmod(F.xxhash64("ts", "ident"), F.lit(3)) == i)
+        chunk.write.parquet(f"{source}/part-{i}")
+        seen = chunk if seen is None else seen.unionByName(chunk)
+        stream = event_stream(spark, f"{source}/*")
+        query, store = start_incremental_volume(spark, stream, rates, store_root, checkpoint,
+                                                available_now=True)
+        query.awaitTermination()
+        assert_same(as_dict(store.result()), as_dict(daily_project_volume(seen, rates)))
