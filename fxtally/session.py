@@ -9,6 +9,7 @@ in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,16 @@ def fresh_subdir(root: str, prefix: str) -> str:
 def run_dir(spark: SparkSession, prefix: str) -> str:
     """Unique folder under the shared checkpoint folder for one run.
 
-    Raises when the session names no shared folder: written tables must
-    land where every executor can read them.
+    Written tables must land where every executor can read them.  A local
+    session that names no shared folder gets a new temporary one; any other
+    session raises.
     """
     root = shared_dir(spark)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; name a folder shared by all executors"
-        )
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; name a folder shared by all executors"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fxtally-"))
+        root = shared_dir(spark)
     return fresh_subdir(root, prefix)
