@@ -24,7 +24,7 @@ LEVELS, SLOTS = (2, 3), 64
 BLOCK, BUCKET = 1 << 18, 32 << 20
 
 #: Stand before every text on every level, so that no phrase depends on another text.
-_EDGE = np.array([0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0x3C6EF372FE94F82A, 0x510E527FADE682D1], np.uint64)
+_EDGES = {np.dtype(np.uint8): [0xA5, 0x3C, 0xC3, 0x5A], np.dtype(np.uint64): [0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0x3C6EF372FE94F82A, 0x510E527FADE682D1]}
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,45 +33,58 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _starts(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and lengths of the stretches that begin where ``flags`` is set."""
-    at = np.flatnonzero(flags)
-    return at, np.diff(at, append=len(flags))
+def _toss(before: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Place and value of the lowest bit in which a symbol differs from the one before it."""
+    apart = before ^ own
+    one = apart.dtype.type(1)
+    place = np.bitwise_count((apart & (~apart + one)) - one)
+    return 2 * place + (own >> np.minimum(place, 8 * own.itemsize - 1).astype(own.dtype) & one).astype(np.uint8)
 
 
-def parse(names: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One level of parsing: names of the phrases and the text each belongs to.
+#: The same for all pairs of bytes, and names of bytes and of places in a phrase.
+_BYTES = np.arange(256, dtype=np.uint8)
+_TOSSED = _toss(np.repeat(_BYTES, 256), np.tile(_BYTES, 256))
+_BYTE_NAMES = _mixed(_BYTES + np.uint64(1))
+_PLACES = _mixed(np.arange(1000, 1064, dtype=np.uint64)) | np.uint64(1)
 
-    ``names`` are the symbols of several texts in turn, ``owner`` the number
-    of the text of each.  Repeats of one symbol become a single symbol first.
-    Then, in each of three rounds, a symbol is replaced by the place and value
-    of the lowest bit in which it differs from the one before it.  That leaves
-    at most eight labels, neighbours always differing, and a phrase starts at
-    every local maximum.
+
+def parse(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One level of parsing: names of the phrases, and how many each text has.
+
+    ``symbols`` are those of several texts in turn (bytes or names), ``sizes``
+    their numbers.  In three rounds, a symbol is replaced by the place and
+    value of the lowest bit in which it differs from the one before it.  That
+    leaves a handful of labels, and a phrase starts at every local maximum.
+    Repeats of one symbol have no maximum among them and stay in one phrase.
     """
-    if not len(names):
-        return names, owner
-    first = np.concatenate([[True], owner[1:] != owner[:-1]])
-    run, length = _starts(first | np.concatenate([[True], names[1:] != names[:-1]]))
-    symbols, owner, first = names[run], owner[run], first[run]
-    symbols = np.where(length > 1, _mixed(symbols + _mixed(length.astype(np.uint64))), symbols)
-
-    at = np.arange(len(symbols)) + len(_EDGE) * np.cumsum(first)
-    line = np.empty(len(symbols) + len(_EDGE) * int(first.sum()) + 1, np.uint64)
-    line[-1] = _EDGE[0]
-    line[(at[first][:, None] - np.arange(len(_EDGE), 0, -1)).ravel()] = np.tile(_EDGE, int(first.sum()))
-    line[at] = symbols
+    if not len(symbols):
+        return np.zeros(0, np.uint64), sizes
+    starts = np.cumsum(sizes) - sizes
+    edges = np.array(_EDGES[symbols.dtype], symbols.dtype)
+    line = np.empty(len(symbols) + len(edges) * len(sizes) + 1, symbols.dtype)
+    line[-1] = edges[0]
+    own = np.ones(len(line), bool)
+    own[-1] = False
+    edge = ((starts + len(edges) * np.arange(len(sizes)))[:, None] + np.arange(len(edges))).ravel()
+    own[edge] = False
+    line[edge] = np.tile(edges, len(sizes))
+    line[own] = symbols
     for _ in range(3):
-        apart = line[1:] ^ line[:-1]
-        place = np.bitwise_count((apart & (~apart + np.uint64(1))) - np.uint64(1)).astype(np.uint64)
-        bit = (line[1:] >> np.minimum(place, np.uint64(63))) & np.uint64(1)
-        line = np.concatenate([line[:1] & np.uint64(1), 2 * place + bit])
-    label = line[at]
-    peak = (label > line[at - 1]) & (label >= line[at + 1])
-
-    phrase, length = _starts(first | peak)
-    inside = (np.arange(len(symbols)) - np.repeat(phrase, length)).astype(np.uint64)
-    return _mixed(np.add.reduceat(_mixed(symbols + inside * _EDGE[0]), phrase)), owner[phrase]
+        if line.dtype == np.uint8:
+            tossed = _TOSSED.take((line[:-1].astype(np.uint16) << 8) | line[1:])
+        else:
+            tossed = _toss(line[:-1], line[1:])
+        line = np.concatenate([tossed[:1], tossed])
+    peak = np.zeros(len(line), bool)
+    peak[1:-1] = (line[1:-1] > line[:-2]) & (line[1:-1] >= line[2:])
+    peak = peak[own]
+    peak[starts[sizes > 0]] = True
+
+    phrase = np.flatnonzero(peak)
+    inside = np.arange(len(symbols)) - np.repeat(phrase, np.diff(phrase, append=len(symbols)))
+    names = _BYTE_NAMES.take(symbols) if symbols.dtype == np.uint8 else symbols
+    counts = np.diff(np.searchsorted(phrase, starts), append=len(phrase))
+    return _mixed(np.add.reduceat(names * _PLACES.take(inside, mode="clip"), phrase)), counts
 
 
 def fingerprints(texts: list[bytes]) -> list[str]:
@@ -89,12 +102,12 @@ def fingerprints(texts: list[bytes]) -> list[str]:
             size += len(texts[stop])
             stop += 1
         group = texts[start:stop]
-        names = _mixed(np.frombuffer(b"".join(group), np.uint8).astype(np.uint64) + np.uint64(1))
-        owner = np.repeat(np.arange(len(group)), [len(t) for t in group])
+        names, sizes = np.frombuffer(b"".join(group), np.uint8), np.array([len(t) for t in group])
         sampled = []
         for level in range(1, max(LEVELS) + 1):
-            names, owner = parse(names, owner)
+            names, sizes = parse(names, sizes)
             if level in LEVELS:
+                owner = np.repeat(np.arange(len(group)), sizes)
                 least = np.full(len(group) * SLOTS, np.iinfo(np.uint64).max, np.uint64)
                 np.minimum.at(least, owner * SLOTS + (names % np.uint64(SLOTS)).astype(np.int64), names // np.uint64(SLOTS))
                 code = np.where(least == np.iinfo(np.uint64).max, 0, 1 + _mixed(least) % np.uint64(255))
