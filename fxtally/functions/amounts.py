@@ -41,9 +41,10 @@ def _shifted_text(text: Column, exponent: int) -> Column:
     division is exact before the single rounding to nine places."""
     mantissa = F.regexp_extract(text, _DECIMAL_TEXT, 1)
     power = F.regexp_extract(text, _DECIMAL_TEXT, 2)
-    power = F.when(power == "", F.lit(0)).otherwise(power.cast("int"))
+    power = F.when(power == "", F.lit(0)).otherwise(power.try_cast("int"))
     shifted = F.concat(mantissa, F.lit("e"), (power - F.lit(exponent)).cast("string"))
-    return F.when(text.rlike(_DECIMAL_TEXT), shifted).otherwise(text)
+    # An exponent that is no integer of 32 bits leaves the text, whose cast then fails.
+    return F.when(text.rlike(_DECIMAL_TEXT), F.coalesce(shifted, text)).otherwise(text)
 
 
 def scale_amount(

@@ -10,6 +10,7 @@ zone:
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column
@@ -68,9 +69,11 @@ def quote_date(time_text: Column) -> Column:
 def request_dates(start: str, end: str) -> Column:
     """Array of every day from ``start`` to ``end`` inclusive (``YYYY-MM-DD`` text).
 
-    The text must be exactly four, two and two digits; ``2024-4-5`` raises.
+    The text must be exactly four, two and two digits and name a real day;
+    ``2024-4-5`` and ``2024-02-30`` raise.
     """
     for value in (start, end):
         if not isinstance(value, str) or not re.fullmatch(r"\d{4}-\d{2}-\d{2}", value):
             raise ValueError(f"date must be YYYY-MM-DD: {value!r}")
+        dt.date.fromisoformat(value)  # raises on a day that does not exist
     return F.sequence(F.to_date(F.lit(start), "yyyy-MM-dd"), F.to_date(F.lit(end), "yyyy-MM-dd"))

@@ -60,7 +60,9 @@ def json_scalar(doc: Column, field: str) -> Column:
 
     A string gives its characters unchanged, a number its text as written,
     a boolean ``true``/``false``; NULL when ``doc`` is NULL or the member
-    is absent, null, an object or an array.  Malformed JSON raises.
+    is absent, null, an object or an array.  Malformed JSON raises, and so
+    does a document that repeats a key, unless the session sets
+    ``spark.sql.variant.allowDuplicateKeys``, where the last value counts.
     """
     return scalar_text(json_value(doc, field), doc, field)
 
@@ -69,10 +71,21 @@ def is_valid_json(text: Column) -> Column:
     """True when ``text`` is one JSON document (NULL stays NULL).
 
     Spark's JSON parser stops after the first complete value and ignores
-    what follows, so ``{} x`` would pass a plain parse.  Parsing the text as
-    the only element of an array makes trailing text a syntax error, or a
-    second element, and both are rejected.
+    what follows, so ``{} x`` would pass a plain parse.  The text must
+    therefore parse as the only element of an array and also as the only
+    member of an object: trailing text, a second value and a text that closes
+    one of the brackets itself each fail at least one of the two.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(text.isNotNull(), F.coalesce(F.size(elements) == 1, F.lit(False)))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(text.isNotNull(), F.coalesce((F.size(elements) == 1) & member.isNotNull(), F.lit(False)))
+
+
+def parse_document(text: Column, what: str) -> Column:
+    """VARIANT of a text that is exactly one JSON document; anything else raises.
+
+    NULL raises too.  ``what`` names the text in the error.
+    """
+    message = F.concat(F.lit(f"{what} is not one JSON document: "), F.coalesce(text, F.lit("NULL")))
+    return F.when(is_valid_json(text), F.parse_json(text)).otherwise(F.raise_error(message))

@@ -17,7 +17,6 @@ from fxtally import schemas
 from fxtally.functions.amounts import fraction_digits
 from fxtally.functions.symbols import DEFAULT_SYMBOL_ALIASES, folded_symbol
 from fxtally.operators.amounts import EVENT_AMOUNTS_SQL, with_amounts, with_symbol
-from fxtally.operators.joins import BROADCAST_MAX_ROWS, has_at_most, sized_broadcast
 
 DEFAULT_SPAN = (dt.date(2024, 1, 1), dt.date(2024, 6, 30))
 
@@ -120,7 +119,7 @@ def currency_symbol_profile(events: DataFrame, rates: DataFrame) -> DataFrame:
         "raw_symbol", "currency_symbol", "date"
     ).agg(F.count(F.lit(1)).alias("n"))
 
-    priced = sized_broadcast(
+    priced = (
         rates.where(F.col("rate").isNotNull() & F.col("date").isNotNull()
                     & F.col("symbol").isNotNull())
         .select(F.col("date").alias("_p_date"), F.col("symbol").alias("_p_symbol"))
@@ -138,8 +137,6 @@ def currency_symbol_profile(events: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
     rated = rates.where(F.col("symbol").isNotNull()).select(F.col("symbol").alias("_rated")).distinct()
-    if has_at_most(rated, BROADCAST_MAX_ROWS):
-        rated = F.broadcast(rated)
     with_rated = per_symbol.join(rated, per_symbol["currency_symbol"] == rated["_rated"], "left")
     with_rated = with_rated.withColumn("rated_symbol", F.col("_rated").isNotNull()).drop("_rated")
 

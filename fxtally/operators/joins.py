@@ -7,39 +7,15 @@ from pyspark.sql import functions as F
 
 from fxtally.functions.amounts import convert_to_usd
 
-# Largest rates table that is shipped whole to every executor: at about
-# 40 bytes a row (date, symbol, rate) this caps the broadcast near 40 MB
-# before hash-table overhead.  A daily series per symbol stays far below
-# it; past it the join falls back to a shuffle join on (date, symbol),
-# where AQE splits skewed keys.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast only when its row count is proven small."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def rates_left_join(
-    totals: DataFrame,
-    rates: DataFrame,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-    rates_fit: bool | None = None,
-) -> DataFrame:
+def rates_left_join(totals: DataFrame, rates: DataFrame) -> DataFrame:
     """Left-join currency totals to every rate row of the same day and symbol.
 
     Symbols match exactly and NULL keys never match.  Nothing is
     deduplicated: a (date, symbol) with k rate rows yields k output rows, so
     repeated rates inflate counts and volumes downstream.  Unmatched totals
     survive once with a NULL rate.  Adds ``rate`` and ``rate_row`` (1 for a
-    matched rate row, 0 otherwise).  ``rates_fit`` passes an earlier size
-    check (True: broadcast, False: shuffle join); by default the rates are
-    counted, up to ``max_broadcast_rows``.
+    matched rate row, 0 otherwise).  The join has no hint: Spark broadcasts
+    rates below its own size threshold and shuffles larger ones.
     """
     r = rates.select(
         F.col("date").alias("_r_date"),
@@ -47,10 +23,6 @@ def rates_left_join(
         F.col("rate"),
         F.lit(1).alias("rate_row"),
     )
-    if rates_fit is None:
-        r = sized_broadcast(r, max_broadcast_rows)
-    elif rates_fit:
-        r = F.broadcast(r)
     joined = totals.join(
         r,
         (totals["date"] == r["_r_date"]) & (totals["currency_symbol"] == r["_r_symbol"]),

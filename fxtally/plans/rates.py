@@ -25,9 +25,10 @@ from fxtally.sources.sinks import read_daily_rates, write_daily_rates
 def rates_ingest(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Land the rate records of ``responses`` under ``root`` and return what landed.
 
-    Rerunning a day replaces that day's folder only.
+    Rerunning a day replaces that day's folder only, also when the new
+    response has no quotes.
     """
-    write_daily_rates(rate_records(responses), root)
+    write_daily_rates(rate_records(responses), root, responses)
     return read_daily_rates(spark, root)
 
 
@@ -39,10 +40,10 @@ def rates_daily_write(spark: SparkSession, responses: DataFrame, root: str) -> D
     each day's latest response.
     """
     first = responses.groupBy("fetch_date").agg(F.min_by("body", "fetched_at").alias("body"))
-    write_daily_rates(rates_project(rates_flatten(first, ["fetch_date"]), ["fetch_date"]), root)
+    write_daily_rates(rates_project(rates_flatten(first, ["fetch_date"]), ["fetch_date"]), root, first)
     counts = responses.groupBy("fetch_date").agg(F.count(F.lit(1)).alias("_n"))
     refetched = latest_responses(responses).join(counts.where("_n > 1"), "fetch_date", "left_semi")
-    write_daily_rates(rates_project(rates_flatten(refetched, ["fetch_date"]), ["fetch_date"]), root)
+    write_daily_rates(rates_project(rates_flatten(refetched, ["fetch_date"]), ["fetch_date"]), root, refetched)
     return read_daily_rates(spark, root)
 
 

@@ -20,21 +20,23 @@ from fxtally.sources.events_csv import landing_day, parse_event_lines
 UNDATED_UNIT = "undated"
 
 
-STAGED_SCHEMA = "file_name string, line_no bigint, line string, landing_day date"
+STAGED_SCHEMA = "line_no bigint, line string, landing_day date, file_name string"
 
 
 def stage_by_landing_day(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Write the lines partitioned by landing day, so each run reads only its own day.
 
-    Days already staged are replaced, others kept; returns the staged table.
+    Each file has a folder of its own: a file staged again is replaced, and
+    all others are kept, those of the same day included.  Returns the staged
+    table.
     """
     (
         lines.select("file_name", "line_no", "line")
         .withColumn("landing_day", landing_day(F.col("file_name")))
-        .repartition("landing_day")
+        .repartition("landing_day", "file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("landing_day")
+        .partitionBy("landing_day", "file_name")
         .parquet(path)
     )
     return spark.read.schema(STAGED_SCHEMA).parquet(path)

@@ -31,7 +31,7 @@ from fxtally.operators.aggregates import (
     ordered_sum,
 )
 from fxtally.operators.amounts import EVENT_AMOUNTS_SQL, with_amounts, with_symbol
-from fxtally.operators.joins import rates_left_join, sized_broadcast, with_usd
+from fxtally.operators.joins import rates_left_join, with_usd
 from fxtally.operators.ordering import order_result
 
 RESULT_COLUMNS = ["date", "project_id", "num_transactions", "total_volume_usd"]
@@ -127,7 +127,7 @@ def unpriced_volume(events: DataFrame, rates: DataFrame) -> DataFrame:
     """
     amounts = with_amounts(events.select("ts", "project_id", "props", "nums"))
     totals = daily_currency_totals(amounts)
-    keys = sized_broadcast(_priced_keys(rates))
+    keys = _priced_keys(rates)
     unpriced = totals.join(
         keys,
         (totals["date"] == keys["_p_date"]) & (totals["currency_symbol"] == keys["_p_symbol"]),
@@ -208,7 +208,6 @@ def volume_reconciliation(events: DataFrame, rates: DataFrame) -> DataFrame:
         .groupBy(F.col("date").alias("_r_date"), F.col("symbol").alias("_r_symbol"))
         .agg(F.count(F.lit(1)).alias("_k"))
     )
-    rate_rows = sized_broadcast(rate_rows)
     joined = per_currency.join(
         rate_rows,
         (per_currency["date"] == rate_rows["_r_date"])

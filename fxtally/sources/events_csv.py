@@ -22,8 +22,8 @@ from fxtally.functions.json import is_valid_json
 
 _CORRUPT = "_corrupt_line"
 # Stand-in for a quoted empty cell, so it can be told apart from an empty
-# unquoted cell (NULL).  A control character never found in landed text.
-_QUOTED_EMPTY = "\u0001"
+# unquoted cell (NULL).
+_QUOTED_EMPTY = "\u0001quoted empty cell\u0001"
 
 CSV_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -71,7 +71,7 @@ def _typed(cells: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def split_event_lines(lines: DataFrame) -> DataFrame:
-    """Every line of ``(file_name, line_no, line)`` with typed cells and ``bad_reason``.
+    """Every row of a table with a ``line`` column, with typed cells and ``bad_reason``.
 
     Header lines (``line_no`` 1) are included; callers drop them.
     """
@@ -79,8 +79,12 @@ def split_event_lines(lines: DataFrame) -> DataFrame:
     # the optimizer would otherwise push the strictness filter below the
     # parse and inline ``from_csv`` once for every cell the check reads.
     cells = F.from_csv(F.col("line"), _TEXT_SCHEMA, CSV_OPTIONS)
-    parsed = lines.select("file_name", "line_no", "line", F.inline(F.array(cells)))
-    return _typed(parsed, ["file_name", "line_no", "line"])
+    others = [c for c in lines.columns if c != "line"]
+    parsed = lines.select(*others, "line", F.inline(F.array(cells)))
+    # The parser takes a blank line for sixteen empty cells.
+    blank = F.trim(F.coalesce("line", F.lit(""))) == ""
+    checked = parsed.withColumn(_CORRUPT, F.when(blank, F.lit("")).otherwise(F.col(_CORRUPT)))
+    return _typed(checked, [*others, "line"])
 
 
 def fail_on_bad(rows: DataFrame, where: Column | None = None) -> DataFrame:
@@ -111,14 +115,16 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """Strictly read landed event CSV files under ``path`` into the 16 event columns.
 
-    ``path`` may be a folder (read recursively) or a glob.  Each file's
-    first line is its header.  Adds ``file_name`` (the file's full path).
+    ``path`` may be a folder (read recursively) or a glob.  Header lines are
+    told by their text, so a file with another header fails.  The lines are
+    checked as those of a table are; blank ones fail.
     """
-    reader = spark.read.schema(_TEXT_SCHEMA).options(**CSV_OPTIONS).option("header", "true")
+    reader = spark.read
     if not any(ch in path for ch in "*?["):
         reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-    cells = reader.csv(path).withColumn("file_name", F.col("_metadata.file_path"))
-    return fail_on_bad(_typed(cells, ["file_name"])).drop("file_name")
+    lines = reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    data = lines.where(F.col("line") != F.lit(schemas.EVENTS_HEADER))
+    return fail_on_bad(split_event_lines(data).drop("line")).drop("file_name")
 
 
 def validate_event_files(lines: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]],
                 status, body = transport(day)
                 if not 200 <= int(status) < 300:
                     raise RuntimeError(f"rates service returned {status} for {day.isoformat()}")
-                fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                fetched_at = dt.datetime.now(dt.timezone.utc)
                 rows.append((day, fetched_at, body))
             yield pd.DataFrame(rows, columns=["fetch_date", "fetched_at", "body"])
 

@@ -13,8 +13,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table, or one written as a single Parquet row group, is read by
     one task, which then does all the JSON and CSV parsing alone.  Large
-    tables already arrive in many splits and are left as they are, so this
-    adds no shuffle at scale.
+    tables already arrive in many splits.  It costs a shuffle of all rows, so
+    readers do this only when asked to.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -40,14 +40,14 @@ def read_table(
     return spread(df) if parallel else df
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
+def read_events(spark: SparkSession, path: str, parallel: bool = False) -> DataFrame:
     """The loaded events table, as its sixteen typed columns."""
-    return read_table(spark, path, schemas.EVENTS, parallel=True)
+    return read_table(spark, path, schemas.EVENTS, parallel)
 
 
-def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_event_lines(spark: SparkSession, path: str, parallel: bool = False) -> DataFrame:
     """A table of landed event CSV lines: file_name, line_no, line."""
-    return read_table(spark, path, parallel=True)
+    return read_table(spark, path, parallel=parallel)
 
 
 def read_rates(spark: SparkSession, path: str) -> DataFrame:

@@ -20,8 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxtally.functions.json import parse_document
 from fxtally.functions.dates import quote_date
-from fxtally.operators.joins import sized_broadcast
 
 ZERO_DATE = dt.date(1, 1, 1)
 _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -39,9 +39,10 @@ def _present(value: Column) -> Column:
 def rates_parse(body: Column) -> Column:
     """Array of quote VARIANTs in a response body; NULL when ``rates`` is missing.
 
-    Raises when the body is not valid JSON (an empty body included).
+    Raises when the body is not exactly one JSON document: an empty body,
+    trailing text and a second document all fail.
     """
-    doc = F.parse_json(body)
+    doc = parse_document(body, "rates response")
     return F.variant_get(doc, "$.rates", "array<variant>")
 
 
@@ -122,7 +123,6 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     latest = responses.groupBy(F.col("fetch_date").alias("_f")).agg(
         F.max("fetched_at").alias("_latest")
     )
-    latest = sized_broadcast(latest)
     joined = audited.join(latest, audited["fetch_date"] == latest["_f"], "left")
     return joined.select(
         "fetch_date", "fetched_at", "quotes", "zero_value_quotes", "stale_quotes", "symbols",

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxtally.functions.json import parse_document
+
 _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -31,7 +33,7 @@ def _fail(message: str, value: Column) -> Column:
 
 def rate_record(line: Column) -> Column:
     """Struct ``<date, rate, symbol>`` from one NDJSON line, raising on malformed input."""
-    doc = F.parse_json(line)
+    doc = parse_document(line, "rate line")
     date_v, rate_v, symbol_v = (_member(doc, f) for f in ("date", "rate", "symbol"))
     date_k, rate_k, symbol_k = (_kind(v) for v in (date_v, rate_v, symbol_v))
     date_text = date_v.cast("string")
@@ -73,7 +75,9 @@ def read_rates_ndjson(spark: SparkSession, root: str) -> DataFrame:
     Finds flat ``<root>/<day>.json`` files and per-day
     ``<root>/fetch_date=<day>/part-*.json`` folders alike (recursive
     lookup, so the folder name is not turned into a column).  Returns
-    ``date, rate, symbol``; lines keep their own date.
+    ``date, rate, symbol``; lines keep their own date.  A blank line fails.  A
+    line without any value marks a day that was fetched but had no quotes, and
+    gives no row.
     """
     text = (
         spark.read.option("recursiveFileLookup", "true")
@@ -81,9 +85,9 @@ def read_rates_ndjson(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
     )
     return (
-        text.where(F.length("value") > 0)
-        .select(rate_record(F.col("value")).alias("_r"))
+        text.select(rate_record(F.col("value")).alias("_r"))
         .select("_r.date", "_r.rate", "_r.symbol")
+        .dropna(how="all")
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -20,7 +21,7 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_daily_rates(records: DataFrame, root: str) -> None:
+def write_daily_rates(records: DataFrame, root: str, fetched: DataFrame | None = None) -> None:
     """Land rate records as NDJSON, one folder per requested day.
 
     Writes ``<root>/fetch_date=<day>/part-*.json`` with ``symbol, rate,
@@ -29,9 +30,19 @@ def write_daily_rates(records: DataFrame, root: str) -> None:
     commits all its days at once, so a failed run leaves every earlier
     landing in place and a rerun after a stop neither loses nor repeats a
     day.  Rows are clustered by day first so each day is one file.
+
+    ``fetched`` lists the requested days (``fetch_date``).  One of them without
+    any record is landed as a single line without values, which replaces what
+    an earlier fetch of that day left.
     """
+    landed = records.select("symbol", "rate", "date", "fetch_date")
+    if fetched is not None:
+        days = fetched.select("fetch_date").distinct()
+        empty = days.join(records.select("fetch_date").distinct(), "fetch_date", "left_anti")
+        values = [F.lit(None).cast(landed.schema[c].dataType).alias(c) for c in ("symbol", "rate", "date")]
+        landed = landed.unionByName(empty.select(*values, "fetch_date"))
     (
-        records.select("symbol", "rate", "date", "fetch_date")
+        landed
         .repartition("fetch_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -44,4 +55,4 @@ def write_daily_rates(records: DataFrame, root: str) -> None:
 def read_daily_rates(spark: SparkSession, root: str) -> DataFrame:
     """Landed rate records with their requested day: fetch_date, symbol, rate, date."""
     df = spark.read.schema("symbol string, rate double, date date, fetch_date date").json(root)
-    return df.select("fetch_date", "symbol", "rate", "date")
+    return df.select("fetch_date", "symbol", "rate", "date").dropna(how="all", subset=["symbol", "rate", "date"])

@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from fxtally.operators.joins import has_at_most, rates_left_join, sized_broadcast
+from fxtally.operators.joins import rates_left_join
 from fxtally.plans.volume import daily_project_volume, event_usd_values
 from fxtally.sources.parquet import read_events, read_rates
 
@@ -45,19 +45,12 @@ def test_per_event_join_does_not_shuffle_events(spark, data_dir):
     assert "hashpartitioning" not in plan
 
 
-def test_broadcast_only_when_size_is_proven(spark, data_dir):
+def test_spark_chooses_the_rates_join_by_size(spark, data_dir):
     events, rates = events_and_rates(spark, data_dir)
-    assert has_at_most(rates, 1_000_000)
-    assert not has_at_most(rates, 10)
+    totals = events.selectExpr("cast(ts as date) as date", "'SFL' as currency_symbol")
+    assert "BroadcastHashJoin" in plan_of(rates_left_join(totals, rates))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        totals = events.selectExpr("cast(ts as date) as date", "'SFL' as currency_symbol")
-        small = plan_of(rates_left_join(totals, rates))
-        big = plan_of(rates_left_join(totals, rates, max_broadcast_rows=10))
-        assert "BroadcastHashJoin" in small
-        assert "SortMergeJoin" in big
-        assert sized_broadcast(rates, 10) is rates
+        assert "SortMergeJoin" in plan_of(rates_left_join(totals, rates))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.enabled")
