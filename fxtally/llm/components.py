@@ -42,5 +42,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = stored(_small_star(_large_star(edges).distinct()).distinct(), "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
-            return edges.toDF("node", "component")
+            return edges.union(edges.select("b", "b").distinct()).toDF("node", "component")
         before = now
