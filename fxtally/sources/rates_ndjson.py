@@ -85,8 +85,9 @@ def read_rates_ndjson(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
     )
     return (
-        text.select(rate_record(F.col("value")).alias("_r"))
-        .select("_r.date", "_r.rate", "_r.symbol")
+        # A generator keeps the filter from repeating the parse for each field.
+        text.select(F.inline(F.array(rate_record(F.col("value")))))
+        .select("date", "rate", "symbol")
         .dropna(how="all")
     )
 
