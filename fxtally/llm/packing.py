@@ -5,51 +5,91 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxtally.llm.common import documents, stored, text_bytes
 
-#: Words whose ids a task remembers at most, and the longest word it remembers.
-CACHED_WORDS, CACHED_BYTES = 300_000, 64
-#: Documents tokenized together.
-GROUP = 256
+#: Words whose ids a worker remembers for sure (it holds up to twice as many), and the longest such word.
+CACHED_WORDS, CACHED_BYTES = 400_000, 64
+#: Bytes of text tokenized together.
+GROUP = 8 << 20
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
     """Encoder of UTF-8 texts into little-endian 32-bit ids, one byte string each.
 
-    For tokenizers that drop white space and never join across it: a text is
-    encoded word by word, and the ids of frequent words are remembered.
+    For tokenizers that drop white space, never join across it and ignore
+    case: each different word of the texts is encoded once.  The ids of recent
+    words are remembered, also for the worker's next tasks.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[bytes, bytes] = {}
+    recent: dict[bytes, bytes] = {}
+    older: dict[bytes, bytes] = {}
+
+    def ids_of(words: list[bytes]) -> list[bytes]:
+        nonlocal recent, older
+        if len(recent) > CACHED_WORDS:
+            recent, older = {}, recent
+        found = [recent.get(w) for w in words]
+        new = []
+        for i, ids in enumerate(found):
+            if ids is None:
+                if (ids := older.get(words[i])) is None:
+                    new.append(i)
+                else:
+                    found[i] = recent[words[i]] = ids
+        for start in range(0, len(new), 4096):
+            some = new[start : start + 4096]
+            encoded = tokenizer.encode_batch_fast([words[i].decode("utf-8", "replace") for i in some], add_special_tokens=False)
+            for i, one in zip(some, encoded):
+                found[i] = array("I", one.ids).tobytes()
+                if len(words[i]) <= CACHED_BYTES:
+                    recent[words[i]] = found[i]
+        return found
 
     def encode(texts: list[bytes]) -> list[bytes]:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(known))
-        long_words = {}
-        for i in range(0, len(new), 4096):
-            some = new[i : i + 4096]
-            for word, found in zip(some, tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)):
-                (known if len(word) <= CACHED_BYTES else long_words)[word] = array("I", found.ids).tobytes()
-        if long_words:
-            return [b"".join([known[w] if w in known else long_words[w] for w in words]) for words in split]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        if not texts:
+            return []
+        lower = pa.array([t.lower() for t in texts], pa.binary()).cast(pa.string(), safe=False)
+        split = pc.ascii_split_whitespace(lower)
+        words = split.values.dictionary_encode()
+        ids = ids_of(words.dictionary.cast(pa.binary()).to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        pool, starts = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
+        order = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[order])])
+        line = pool[np.repeat(starts[order] - ends[:-1], sizes[order]) + np.arange(ends[-1])]
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        return [line[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]
 
     return encode
 
 
+def by_size(texts: list[bytes], limit: int) -> Iterator[slice]:
+    """Slices of neighbouring texts of about ``limit`` bytes; a longer text stands alone."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if i > start and size + len(text) > limit:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int, end_id: int) -> DataFrame:
     """Token ids of every document with ``end_id`` behind them, cut only where longer than ``size``.
 
@@ -62,9 +102,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int, end_id: in
         encode = word_encoder(tokenizer_file)
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
-            for i in range(0, len(batch), GROUP):
-                group, out = batch.iloc[i : i + GROUP], []
-                for doc_id, ids in zip(group["doc_id"], encode(list(group["text"]))):
+            texts = batch["text"].tolist()
+            for some in by_size(texts, GROUP):
+                out = []
+                for doc_id, ids in zip(batch["doc_id"].iloc[some], encode(texts[some])):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * size)):
                         cut = ids[at : at + 4 * size]
