@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxtally.operators import amounts, audits
 from fxtally.operators.ordering import order_result as order_rows
-from fxtally.plans import landing, rates, step_views, volume
+from fxtally.plans import apps, landing, rates, revisions, step_views, volume
 from fxtally.plans.refresh import daily_volume_refresh as run_refresh
 from fxtally.session import run_dir
 from fxtally.sources import tables
@@ -75,6 +75,22 @@ def volume_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return volume.volume_reconciliation(_events(spark, folder), _rates(spark, folder))
 
 
+def volume_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction count and USD volume per UTC day and app, spellings of its name taken together."""
+    return apps.volume_by_app(_events(spark, folder), _rates(spark, folder))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app and month of first activity, how many users come back in each later month."""
+    return apps.user_retention(_events(spark, folder))
+
+
+def rate_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-project results that refetched rates change, with old and new values."""
+    responses = read_table(spark, f"{folder}/rate_responses.parquet")
+    return revisions.rate_revision_impact(_events(spark, folder), responses)
+
+
 def event_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-event day, raw and normalized symbol and exact amount, written as a table."""
     rows = amounts.event_amounts(_events(spark, folder))
