@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -14,14 +15,48 @@ from fxtally.llm.common import documents, stored, text_bytes
 
 #: A run has at least so many sentences and so many words.
 MIN_SENTENCES, MIN_WORDS = 2, 12
+#: Sentences of more words are cut, before words whose hash is the least among so many neighbours on each side.
+LONG_SENTENCE, NEIGHBOURS = 16, 3
+#: A part has at most so many words, but for the last of a sentence.
+MAX_PART = 30
 
 _END = re.compile(rb"(?<=[.!?])\s+|\n\s*")
+_WORD = re.compile(rb"\S+\s*|^\s+")
+
+
+def _cut(sentence: bytes) -> list[bytes]:
+    """Parts of a long sentence.
+
+    A cut depends on the words around it alone, so a passage is cut alike in
+    whatever sentence it stands.  Only where no such cut comes, as in a word
+    said over and over, the part's length decides.
+    """
+    words = _WORD.findall(sentence)
+    marks = [crc32(w.rstrip()) for w in map(bytes.lower, words)]
+    parts, start = [], 0
+    for i in range(NEIGHBOURS, len(words) - NEIGHBOURS):
+        least = marks[i] < min(marks[i - NEIGHBOURS : i]) and marks[i] <= min(marks[i + 1 : i + 1 + NEIGHBOURS])
+        if least or i - start == MAX_PART:
+            parts.append(b"".join(words[start:i]))
+            start = i
+    return [*parts, b"".join(words[start:])]
 
 
 def sentences(text: bytes) -> list[bytes]:
-    """Sentences of a text with the white space behind them; joined they are the text."""
+    """Sentences of a text, long ones in parts, with the white space behind them.
+
+    Joined they are the text.
+    """
     ends = [0, *[m.end() for m in _END.finditer(text)], len(text)]
-    return [text[a:b] for a, b in zip(ends, ends[1:]) if b > a]
+    found = []
+    for a, b in zip(ends, ends[1:]):
+        if b > a:
+            sentence = text[a:b]
+            if len(sentence) > 2 * LONG_SENTENCE and len(sentence.split()) > LONG_SENTENCE:
+                found += _cut(sentence)
+            else:
+                found.append(sentence)
+    return found
 
 
 def runs(text: bytes) -> tuple[list[int], list[int]]:
