@@ -104,7 +104,8 @@ def test_golden_lines_keep_text_exactly(spark, utc):
 
 
 # Made-up malformed lines: a short row, a long row, non-integer ids, an
-# unreadable time, broken JSON and an empty quoted JSON cell.
+# unreadable time, broken JSON, an empty quoted JSON cell, text after the JSON
+# document and a blank line.
 @pytest.mark.parametrize(
     "bad",
     [
@@ -115,6 +116,8 @@ def test_golden_lines_keep_text_exactly(spark, utc):
         'shop,15/04/2024,buy,1,web,1,u1,s1,DE,desktop,linux,6,firefox,124,{},{}',
         'shop,2024-04-15 02:15:07,buy,1,web,1,u1,s1,DE,desktop,linux,6,firefox,124,"{bad",{}',
         'shop,2024-04-15 02:15:07,buy,1,web,1,u1,s1,DE,desktop,linux,6,firefox,124,{},""',
+        'shop,2024-04-15 02:15:07,buy,1,web,1,u1,s1,DE,desktop,linux,6,firefox,124,{} {},{}',
+        "",
     ],
 )
 def test_malformed_line_fails_scan_and_is_reported(spark, bad):
@@ -177,8 +180,9 @@ def test_read_events_csv_from_files(spark, scratch, utc):
     assert files.columns == schemas.EVENT_COLUMNS
 
 
-def test_read_events_csv_rejects_bad_file(spark, scratch):
-    write_files(scratch, {"raw/events/2024-04-15/e.csv": [HEADER, "a,b"]})
+@pytest.mark.parametrize("bad", ["a,b", ""])
+def test_read_events_csv_rejects_bad_file(spark, scratch, bad):
+    write_files(scratch, {"raw/events/2024-04-15/e.csv": [HEADER, bad, GOLDEN_EVENT_LINES[0]]})
     with pytest.raises(SPARK_ERRORS, match="malformed event line"):
         read_events_csv(spark, f"{scratch}/raw/events").collect()
 

@@ -130,12 +130,18 @@ def test_ndjson_scan_both_layouts(spark, scratch):
         '{"symbol":"SFL","rate":1.5,"date":"2024-02-30"}',
         '["SFL",1.5]',
         "not json",
+        '{"symbol":"SFL","rate":1.5} {"symbol":"B","rate":2}',
+        '{"symbol":"SFL","rate":1.5} x',
+        "",
     ],
 )
-def test_ndjson_scan_is_strict(spark, line):
-    lines = lines_frame(spark, {"raw/exchange-rates/2024-04-15.json": [line]})
+def test_ndjson_scan_is_strict(spark, scratch, line):
+    files = {"raw/exchange-rates/2024-04-15.json": ['{"symbol":"A","rate":1}', line]}
+    with pytest.raises(SPARK_ERRORS):
+        parse_rate_lines(lines_frame(spark, files)).collect()
+    write_files(scratch, files)
     with pytest.raises(SPARK_ERRORS):
-        parse_rate_lines(lines).collect()
+        read_rates_ndjson(spark, f"{scratch}/raw/exchange-rates").collect()
 
 
 def test_ndjson_missing_and_null_fields(spark):
@@ -159,3 +165,18 @@ def test_write_daily_rates_one_file_per_day(spark, scratch):
 
     assert len(glob.glob(f"{scratch}/r/fetch_date=2024-04-15/*.json")) == 1
     assert read_daily_rates(spark, f"{scratch}/r").where(F.col("symbol") == "STALE").count() == 1
+
+
+def test_an_empty_answer_replaces_what_a_day_had(spark, scratch):
+    quote = '{"rates":[{"time":"%s","asset_id_quote":"%s","rate":1}]}'
+    d14 = dt.date(2024, 4, 14)
+    other = (d14, at(0), quote % ("2024-04-14T00:00:00Z", "KEPT"))
+    old = (D15, at(1), quote % ("2024-04-15T00:00:00Z", "OLD"))
+    empty = (D15, at(2), '{"rates":[]}')
+    daily = rates_daily_write(spark, responses(spark, other, old, empty), f"{scratch}/daily")
+    assert [(r.fetch_date, r.symbol) for r in daily.collect()] == [(d14, "KEPT")]
+    rates_ingest(spark, responses(spark, other, old), f"{scratch}/ingest")
+    rerun = rates_ingest(spark, responses(spark, empty), f"{scratch}/ingest")
+    assert [(r.fetch_date, r.symbol) for r in rerun.collect()] == [(d14, "KEPT")]
+    # Files landed this way load as rates of the other day only.
+    assert [r.symbol for r in read_rates_ndjson(spark, f"{scratch}/ingest").collect()] == ["KEPT"]
