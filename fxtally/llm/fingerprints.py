@@ -165,7 +165,7 @@ def in_order(docs: DataFrame) -> DataFrame:
     more = F.transform(copies("key"), lambda b: F.struct(b.alias("bucket"), F.lit(True).alias("extra")))
     dealt = docs.select("doc_id", "text", "key", F.inline(F.concat(own, more)))
     order = ["bucket", "extra", F.desc("key"), "text"]
-    return dealt.repartition(parts, "bucket").sortWithinPartitions(*order).select("bucket", "extra", "doc_id", "text")
+    return dealt.repartitionById(parts, "bucket").sortWithinPartitions(*order).select("bucket", "extra", "doc_id", "text")
 
 
 RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
