@@ -1,13 +1,10 @@
-"""Language-model scores of documents by logistic mixing of context predictors."""
+"""Language-model scores of documents: context predictors, mixed by weights that follow each text."""
 
 from __future__ import annotations
 
-import heapq
 import math
-import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -17,16 +14,18 @@ from pyspark.sql import functions as F
 
 from fxtally.llm.common import doc_fold, documents, stored, text_bytes
 
-#: Predictors: by the word so far, and by its last three and last two bytes, all within a style of text.
-PREDICTORS, SLOT_BITS = 3, 20
-#: Decisions between two refinements of the weights, their step, and sets of weights.
-REFINE, STEP, GATES = 2048, 0.5, 32
-#: Frequent words whose counts every task holds, and words a task holds before it passes them on.
-FREQUENT, HELD = 200_000, 300_000
-#: Documents, and bytes of each, from which styles and first weights are learned at most.
-SAMPLE_DOCS, SAMPLE_BYTES, STYLES = 1000, 20_000, 6
-#: Slots of a table that are summed as one row.
-SECTION = 1 << 15
+#: Predictors of a word: by the word before it, by its own frequency, and by its spelling.
+PREDICTORS = 3
+#: Sets of weights, one for each magnitude of the count of the word before.
+GATES = 24
+#: Words of a text between two refinements of its weights, and words when weights are first learned.
+REFINE, LEARN = 64, 4096
+#: Step of a refinement, and the number of words at which it is half taken.
+STEP, CAUTION = 2.0, 50
+#: Bytes of text whose contexts are looked up together, and ranges of context hashes.
+BLOCK_BYTES, RANGE_BITS = 8 << 20, 10
+#: Weight of the next shorter context when a byte is predicted.
+BACKING = 2.0
 #: Marks the end of a text, as a word of its own.
 END = b"\0"
 
@@ -36,268 +35,268 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-class ByteCode:
-    """Huffman code of bytes: each byte as a few yes-or-no decisions in a tree."""
+def grams_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the words and the space behind each, with up to three bytes before it in the word.
 
-    def __init__(self, counts: dict[int, int]):
-        heap = [(counts.get(b, 0) + 1, b, ((b, ()),)) for b in range(256)]
-        heapq.heapify(heap)
-        node = 0
-        while len(heap) > 1:
-            (n, _, zeros), (m, order, ones) = heapq.heappop(heap), heapq.heappop(heap)
-            both = [(b, ((node, bit), *path)) for bit, side in enumerate((zeros, ones)) for b, path in side]
-            heapq.heappush(heap, (n + m, order, tuple(both)))
-            node += 1
-        paths = [path for _, path in sorted(heap[0][2])]
-        self.length = np.array([len(p) for p in paths])
-        self.first = np.cumsum(self.length) - self.length
-        flat = [step for path in paths for step in path]
-        self.node = np.array([n for n, _ in flat], np.uint32) * np.uint32(0x9E3779B1)
-        self.bit = np.array([b for _, b in flat], bool)
-        self.depth = np.array([min(i, 7) for path in paths for i in range(len(path))], np.int64)
+    Returns them as one number a byte, the latest byte lowest, and the sizes of the words.
+    """
+    x = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.uint32)
+    size = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    inside = np.arange(len(x)) - np.repeat(np.cumsum(size) - size, size)
+    grams = x.copy()
+    for i in range(1, 4):
+        grams[i:] |= np.where(inside[i:] >= i, x[:-i], 0) << np.uint32(8 * i)
+    return grams, size
 
 
-def _share(text: bytes) -> np.ndarray:
-    return np.sqrt(np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(1, len(text)))
+class Spelling:
+    """Predicts each byte of a word from up to three bytes before it.
 
+    A context's counts are completed by the prediction of the next shorter one.
+    """
 
-def style_centres(texts: list[bytes], styles: int = STYLES, rounds: int = 8) -> np.ndarray:
-    """Centres of byte frequencies, by k-means: roughly the languages of a sample."""
-    shares = np.stack([_share(t) for t in texts or [b""]])
-    centres = shares[:1]
-    while len(centres) < styles:  # start from texts far from each other
-        far = ((shares[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-        centres = np.vstack([centres, shares[far.argmax()]])
-    for _ in range(rounds):
-        near = ((shares[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-        centres = np.stack([shares[near == i].mean(axis=0) if (near == i).any() else c for i, c in enumerate(centres)])
-    return centres
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self.orders = []
+        for order in range(4):
+            seen, place = np.unique(grams & np.uint32((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            contexts, of = np.unique(seen >> np.uint32(8), return_inverse=True)
+            n = np.bincount(place, counts, len(seen))
+            self.orders.append((seen, n, contexts, np.bincount(of, n, len(contexts))))
 
+    def bits(self, words: list[bytes]) -> np.ndarray:
+        """Bits that it takes to spell each word."""
+        grams, size = grams_of(words)
+        different, place = np.unique(grams, return_inverse=True)
+        chance = np.full(len(different), 1 / 256)
+        for order, (seen, n, contexts, total) in enumerate(self.orders):
+            gram = different & np.uint32((1 << 8 * (order + 1)) - 1)
+            chance = (_looked_up(gram, seen, n) + BACKING * chance) / (_looked_up(gram >> np.uint32(8), contexts, total) + BACKING)
+        return np.add.reduceat(-np.log2(chance)[place], np.cumsum(size) - size)
 
-def style_of(text: bytes, centres: np.ndarray) -> int:
-    """The style whose byte frequencies are nearest to the text's."""
-    return int(((centres - _share(text)) ** 2).sum(axis=1).argmin())
 
+def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
 
-def decisions(words: list[bytes], style: int, code: ByteCode) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """Every decision that spells the words out, a space behind each but the end mark.
 
-    Returns the slots of each predictor, the outcomes, their depths in the
-    code, and the number of decisions of each word.
-    """
-    spelled = [w if w == END else w + b" " for w in words]
-    x = np.frombuffer(b"".join(spelled), np.uint8).astype(np.uint32)
-    size = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    start = np.repeat(np.cumsum(size) - size, size)
-    inside = np.arange(len(x)) - start
-    hashed = (x + np.uint32(1)) * (inside.astype(np.uint32) * np.uint32(0x85EBCA6B) | np.uint32(1))
-    sums = np.cumsum(hashed, dtype=np.uint32) - hashed
-    last = np.zeros((3, len(x)), np.uint32)
-    for i in range(3):  # the bytes before, as far as they belong to the word
-        last[i, i + 1 :] = np.where(inside[i + 1 :] > i, x[: -i - 1], 0) << np.uint32(8 * i)
-    own = np.uint32(style * 0x61C88647 & 0xFFFFFFFF)
-    contexts = (
-        (sums - sums[start]) * np.uint32(0xC2B2AE35) + own,
-        (last[0] | last[1] | last[2]) * np.uint32(0x27D4EB2F) + own,
-        (last[0] | last[1]) * np.uint32(0x165667B1) + own,
-    )
-    length = code.length[x]
-    before = np.cumsum(length) - length
-    flat = np.arange(int(length.sum())) + np.repeat(code.first[x] - before, length)
-    node = code.node[flat]
-    slots = []
-    for context in contexts:
-        mixed = np.repeat(context ^ (context >> np.uint32(15)), length) + node
-        mixed *= np.uint32(0x2C1B3C6D)
-        slots.append(mixed >> np.uint32(32 - SLOT_BITS))
-    return slots, code.bit[flat], code.depth[flat], np.add.reduceat(length, np.cumsum(size) - size)
-
-
-@dataclass
-class MixingModel:
-    """Bit predictors read from corpus counts, and the weights that mix them."""
-
-    code: ByteCode
-    centres: np.ndarray
-    tables: list[np.ndarray]  # log odds of a 1, per predictor and slot; 0 where unseen
-    weights: np.ndarray  # per predictor and gate
-
-    @classmethod
-    def from_counts(cls, code: ByteCode, centres: np.ndarray, counts: np.ndarray) -> MixingModel:
-        tables = [np.log((n[:, 1] + 0.3) / (n[:, 0] + 0.3)).astype(np.float32) for n in counts.astype(np.float64)]
-        return cls(code, centres, tables, np.full((PREDICTORS + 1, GATES), 0.4, np.float32))
-
-    def bits(self, words: list[bytes], style: int, learn: bool = False) -> np.ndarray:
-        """Bits that each word costs in a text of the given style.
-
-        A gate, chosen by the depth of the decision and by how sure the first
-        predictor is, picks the weights that mix the predictors' log odds.
-        When learning, the weights follow their errors after each stretch.
-        """
-        slots, bit, depth, size = decisions(words, style, self.code)
-        odds = [t.take(s) for t, s in zip(self.tables, slots)]
-        gate = 4 * depth + np.minimum(np.abs(odds[0]), 3).astype(np.int64)
-        odds.append(np.full(len(bit), 0.3, np.float32))
-        sign = np.where(bit, np.float32(-1), np.float32(1))
-        costs = []
-        for i in range(0, len(bit), REFINE):
-            g, y, part = gate[i : i + REFINE], sign[i : i + REFINE], [o[i : i + REFINE] for o in odds]
-            wrong = np.exp(np.minimum(y * sum(w.take(g) * s for w, s in zip(self.weights, part)), 12))
-            costs.append(np.log(wrong + np.float32(1)))
-            if learn:
-                error, rate = y * wrong / (1 + wrong), STEP / (np.bincount(g, minlength=GATES) + 50)
-                for w, s in zip(self.weights, part):
-                    w -= (rate * np.bincount(g, error * s, GATES)).astype(np.float32)
-        return np.add.reduceat(np.concatenate(costs), np.cumsum(size) - size, dtype=np.float64) / math.log(2)
-
-
-class TextScorer:
-    """Scores texts, remembering what words cost."""
-
-    def __init__(self, model: MixingModel):
-        self.model = model
-        self.known: list[dict[bytes, float]] = [{} for _ in model.centres]
-
-    def bits(self, texts: list[list[bytes]]) -> list[float]:
-        """Bits of each text, given as words: its style, then every word, then the end."""
-        styles = [style_of(b" ".join(words), self.model.centres) for words in texts]
-        if sum(map(len, self.known)) > HELD:
-            self.known = [{} for _ in self.known]
-        for style, known in enumerate(self.known):
-            new = list({END}.union(*[words for words, s in zip(texts, styles) if s == style]).difference(known))
-            for i in range(0, len(new), 1024):
-                known.update(zip(new[i : i + 1024], self.model.bits(new[i : i + 1024], style).tolist()))
-        choice = math.log2(len(self.known))
-        return [choice + math.fsum(map(self.known[s].__getitem__, words)) + self.known[s][END] for words, s in zip(texts, styles)]
-
-
-COUNTED = "kind string, key long, n long, counts binary"
-
-
-def corpus_counts(texts: DataFrame, code: ByteCode, centres: np.ndarray) -> DataFrame:
-    """Counts of words (by hash) and of outcomes in every predictor's slots.
-
-    Each task counts the words of its documents, and spells each word out
-    once for all its occurrences.  Outcomes are kept in tables of fixed size
-    and passed on in compressed sections.
-    """
+def learn_spelling(texts: DataFrame) -> tuple[Spelling, int]:
+    """Learn spelling from the different words of every text; returns the number of all words and ends, too."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = np.zeros((PREDICTORS, 2 << SLOT_BITS), np.uint32)
-        held: list[Counter] = [Counter() for _ in centres]
-
-        def passed_on() -> Iterator[pd.DataFrame]:
-            for style, words in enumerate(held):
-                names, n = list(words), np.fromiter(words.values(), np.int64, len(words))
-                for i in range(0, len(words), 1024):
-                    some, times = names[i : i + 1024], n[i : i + 1024]
-                    slots, bit, _, size = decisions(some, style, code)
-                    for table, slot in zip(tables, slots):
-                        np.add.at(table, 2 * slot + bit, np.repeat(times.astype(np.uint32), size))
-                    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, some), np.uint64, len(some)).view(np.int64)
-                    yield pd.DataFrame({"kind": "word", "key": keys, "n": times, "counts": None})
-                words.clear()
-
         for batch in batches:
+            different, total = Counter(), 0
             for text in batch["text"]:
                 found = words_of(text)
-                words = held[style_of(b" ".join(found), centres)]
-                words.update(found)
-                words[END] += 1
-                if sum(map(len, held)) > HELD:
-                    yield from passed_on()
-        yield from passed_on()
-        for i, part in enumerate(tables.reshape(-1, 2 * SECTION)):
-            if part.any():
-                yield pd.DataFrame({"kind": ["slots"], "key": [i], "n": [0], "counts": [zlib.compress(part.tobytes(), 1)]})
+                total += len(found) + 1
+                different.update({END, *found})
+            grams, size = grams_of(list(different))
+            seen, place = np.unique(grams, return_inverse=True)
+            n = np.bincount(place, np.repeat(np.fromiter(different.values(), np.int64, len(different)), size))
+            yield pd.DataFrame({"gram": np.append(seen.astype(np.int64), -1), "n": np.append(n, total).astype(np.int64)})
 
-    return texts.mapInPandas(counted, COUNTED)
+    sums = texts.mapInPandas(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    grams = sums[sums["gram"] >= 0]
+    return Spelling(grams["gram"].to_numpy(np.uint32), grams["n"].to_numpy(np.float64)), int(sums["n"][sums["gram"] < 0].sum())
 
 
-def summed_slots(counts: DataFrame) -> np.ndarray:
-    """Outcomes in every slot of every predictor over all tasks: a table of fixed size."""
+def context_keys(texts: list[list[bytes]]) -> tuple[np.ndarray, list[bytes]]:
+    """Hashes of all words (even), then of all words with the one before (odd); and the words, ends included."""
+    flat = [word for words in texts for word in (*words, END)]
+    word = np.fromiter(map(xxhash.xxh3_64_intdigest, flat), np.uint64, len(flat))
+    pair = np.roll(word, 1) * np.uint64(0x9E3779B97F4A7C15) + word  # a text begins after an end
+    return np.concatenate([word & ~np.uint64(1), pair | np.uint64(1)]), flat
 
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for section, part in zip(batch["key"], batch["counts"]):
-                sums[section] = sums.get(section, 0) + np.frombuffer(zlib.decompress(part), np.uint32).astype(np.float64)
-        for section, part in sums.items():
-            yield pd.DataFrame({"section": [section], "counts": [part.astype(np.float32).tobytes()]})
 
-    total = np.zeros((PREDICTORS << SLOT_BITS) * 2, np.float32).reshape(-1, 2 * SECTION)
-    sections = counts.where("kind = 'slots'").select("key", "counts").repartition("key")
-    for r in sections.mapInPandas(summed, "section int, counts binary").toLocalIterator():
-        total[r.section] = np.frombuffer(r.counts, np.float32)
-    return total.reshape(PREDICTORS, 1 << SLOT_BITS, 2)
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in ascending order, and the place of every key among them."""
+    codes, different = pd.factorize(keys)
+    order = np.argsort(different)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return different[order], rank[codes]
+
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as differences, bytes of equal rank together, which compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def fit_model(texts: DataFrame) -> tuple[MixingModel, DataFrame]:
-    """Learn a model from all texts (bytes), and count their words.
 
-    Counts cover every text.  Only the styles, the shape of the byte code and
-    the mixing weights come from a sample of at most ``SAMPLE_DOCS`` texts.
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def context_counts(rows: DataFrame) -> DataFrame:
+    """Counts over all texts learned from, for every context that occurs in a block of texts.
+
+    Contexts are told apart by their full hashes.  A row holds the counts for
+    one block and one range of hashes, in the order of the hashes.
+    ``distinct`` adds up to the number of different words learned.
+    """
+
+    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, part in batch.groupby("block", sort=False):
+                texts = [words_of(t) for t in part["text"]]
+                learned = np.repeat(part["learned"].to_numpy(np.float64), [len(t) + 1 for t in texts])
+                keys, place = _ranked(context_keys(texts)[0])
+                n = np.bincount(place, np.tile(learned, 2)).astype(np.uint32)
+                ranges, first = np.unique(keys >> np.uint64(64 - RANGE_BITS), return_index=True)
+                cut = list(zip(first, [*first[1:], len(keys)]))
+                yield pd.DataFrame(
+                    {"range": ranges.astype(np.int32), "block": block, "keys": [_packed(keys[i:j]) for i, j in cut], "n": [n[i:j].tobytes() for i, j in cut]}
+                )
+
+    def summed(asked: pd.DataFrame) -> pd.DataFrame:
+        parts = [_unpacked(k) for k in asked["keys"]]
+        keys, place = _ranked(np.concatenate(parts))
+        n = np.bincount(place, np.concatenate([np.frombuffer(c, np.uint32) for c in asked["n"]]))
+        places = np.split(place, np.cumsum([len(p) for p in parts])[:-1])
+        out = []
+        for block, at in asked.groupby("block").indices.items():
+            own = places[at[0]] if len(at) == 1 else np.unique(np.concatenate([places[i] for i in at]))
+            out.append((block, asked["range"].iloc[0], n[own].astype(np.uint32).tobytes(), 0))
+        found = pd.DataFrame(out, columns=["block", "range", "n", "distinct"])
+        found.loc[0, "distinct"] = int(((keys & np.uint64(1) == 0) & (n > 0)).sum())
+        return found
+
+    packed = rows.select("block", "learned", "text").mapInPandas(asked, "range int, block long, keys binary, n binary")
+    return packed.groupBy("range").applyInPandas(summed, "block long, range int, n binary, distinct long")
+
+
+def mixed_bits(word: np.ndarray, pair: np.ndarray, before: np.ndarray, spelled: np.ndarray, total: int, text: np.ndarray, stretch: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bits that each word costs, and the weights of every text at its end.
+
+    ``word``, ``pair`` and ``before`` count the word, the word after the one
+    before, and the one before.  The chance of a word is the predictors'
+    weighted mean, with the softmax of the weights as shares.  Each text starts
+    from ``weights``, which follow its words after every stretch.
     """
-    chosen = texts.where(F.octet_length("text") <= SAMPLE_BYTES).orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS)
-    sample = [words_of(bytes(r.text)) for r in chosen.collect()]
-    lines = [b" ".join(words) for words in sample]
-    centres = style_centres(lines)
-    code = ByteCode(Counter(b"".join(lines)))
-    counts = stored(corpus_counts(texts, code, centres), "counts")
-    model = MixingModel.from_counts(code, centres, summed_slots(counts))
-    for words, line in zip(sample, lines):
-        model.bits([*words, END], style_of(line, centres), learn=True)
-    words = counts.where("kind = 'word'").groupBy("key").agg(F.sum("n").alias("n"))
-    return model, stored(words, "words")
+    with np.errstate(divide="ignore", invalid="ignore"):
+        logs = np.stack([np.log2(np.where(pair > 0, pair / before, 0)), np.log2(word / max(total, 1)), -spelled], axis=1)
+    top = logs.max(axis=1)
+    chances = np.exp2(logs - top[:, None])
+    own = np.repeat(weights[None], int(text.max(initial=-1)) + 1, axis=0).reshape(-1, PREDICTORS)
+    cell = text * GATES + np.minimum(np.log2(before + 1), GATES - 1).astype(np.int64)
+    order = np.argsort(stretch, kind="stable")
+    bounds = np.append(np.flatnonzero(np.diff(stretch[order], prepend=-1)), len(order))
+    bits = np.empty(len(order))
+    for i, j in zip(bounds, bounds[1:]):
+        at = order[i:j]
+        cells, place, n = np.unique(cell[at], return_inverse=True, return_counts=True)
+        share = np.exp(own[cells] - own[cells].max(axis=1, keepdims=True))
+        share = (share / share.sum(axis=1, keepdims=True))[place]
+        part = share * chances[at]
+        chance = part.sum(axis=1)
+        bits[at] = -top[at] - np.log2(chance)
+        error = part / chance[:, None] - share
+        for k in range(PREDICTORS):
+            own[cells, k] += STEP * np.bincount(place, error[:, k]) / (n + CAUTION)
+    return bits, np.clip(own, -12, 12).reshape(-1, GATES, PREDICTORS)
+
+
+EVIDENCE = "row_id long, n_tokens long, n_known long, logs double, n_bytes long, word binary, pair binary, spelled binary, distinct long, learned long, weights array<double>"
+
+
+def gather_evidence(rows: DataFrame, spelling: Spelling, total: int) -> DataFrame:
+    """What each predictor says of every word of every text, and weights learned in each block.
+
+    Weights are learned from all texts that were counted, each without its own
+    counts, as if it were new.  A block's weights have a row without ``row_id``.
+    """
+    held = rows.sparkSession.sparkContext.broadcast(spelling)
+
+    def gathered(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        texts = [words_of(t) for t in block["text"]]
+        size = np.array([len(t) + 1 for t in texts])
+        keys, flat = context_keys(texts)
+        different, place = _ranked(keys)
+        n = np.frombuffer(b"".join(counts.sort_values("range")["n"]), np.uint32)[place]
+        word, pair = n[: len(flat)], n[len(flat) :]
+        example, costs = np.zeros(len(different), np.int64), np.zeros(len(different), np.float32)
+        example[place[: len(flat)]] = np.arange(len(flat))
+        words = np.flatnonzero(different & np.uint64(1) == 0)
+        costs[words] = held.value.bits([flat[i] for i in example[words]])
+        spelled = costs[place[: len(flat)]]
+
+        counted = np.repeat(block["learned"].to_numpy(bool), size)
+        weights = np.zeros((GATES, PREDICTORS))
+
+        ends = np.cumsum(size)
+        known, logs = np.add.reduceat(word > 0, ends - size, dtype=np.int64), np.add.reduceat(np.log10(word + 0.5), ends - size)
+        cut = list(zip(ends - size, ends))
+        found = pd.DataFrame({"row_id": block["row_id"].astype("Int64"), "n_tokens": size, "n_known": known, "logs": logs})
+        found["n_bytes"] = [sum(map(len, t)) + len(t) for t in texts]
+        for name, values in (("word", word), ("pair", pair), ("spelled", spelled)):
+            found[name] = [values[i:j].tobytes() for i, j in cut]
+        found["distinct"], found["learned"], found["weights"] = 0, 0, None
+        last = {"row_id": [None], "distinct": [counts["distinct"].sum()], "learned": [counted.sum()], "weights": [weights.ravel()]}
+        return pd.concat([found, pd.DataFrame(last).astype({"row_id": "Int64"})]).astype({c: "Int64" for c in ("n_tokens", "n_known", "n_bytes")})
+
+    texts = rows.select("block", "row_id", "learned", "text").groupBy("block")
+    return texts.cogroup(context_counts(rows).groupBy("block")).applyInPandas(gathered, EVIDENCE)
+
+
+def _block(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Number of the block that each text falls into, within a task."""
+    before = 0
+    for batch in sizes:
+        ends = before + batch.cumsum()
+        yield ends // BLOCK_BYTES
+        before = ends.iloc[-1] if len(ends) else before
 
 
 def score_documents(docs: DataFrame, learned_from: Column) -> DataFrame:
-    """Score all texts with models of those that ``learned_from`` selects.
+    """Score all texts with a model of those that ``learned_from`` selects.
 
     Returns ``row`` (all columns of ``docs``), ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (a unigram model of words with half a count
     added to each) and ``score``, both log10 probabilities of the text's words
     and its end, and ``n_bytes``, these words' length with single spaces.  A
     null text counts as empty, which is an end mark alone.  Without any text
-    to learn from, all words are unknown.  Counts of frequent words are held
-    by every task; other words, each too rare to be a hot key, are joined with
-    their counts.
+    to learn from, all words are unknown.
     """
-    model, words = fit_model(docs.where(learned_from).select(text_bytes(docs["text"]).alias("text")))
-    train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = sorted((r.key, r.n) for r in words.where("n > 1").orderBy(F.desc("n"), "key").limit(FREQUENT).collect())
-    keys, logs = np.array([k for k, _ in frequent] or [0], np.int64), np.log10([n + 0.5 for _, n in frequent] or [0.5])
-    held = docs.sparkSession.sparkContext.broadcast((keys, logs, bool(frequent), model))
-
-    @F.pandas_udf("n_tokens long, n_known long, logs double, bits double, n_bytes long, rare array<long>")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        keys, logs, any_frequent, model = held.value
-        scorer = TextScorer(model)
-        for batch in batches:
-            out = []
-            for i in range(0, len(batch), 256):
-                texts = [words_of(t) for t in batch.iloc[i : i + 256]]
-                for found, bits in zip(texts, scorer.bits(texts)):
-                    size = sum(map(len, found)) + len(found)
-                    found.append(END)
-                    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64)
-                    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-                    known = (keys[at] == hashes) & any_frequent
-                    out.append((len(found), int(known.sum()), float(logs[at[known]].sum()), bits, size, hashes[~known]))
-            yield pd.DataFrame(out, columns=["n_tokens", "n_known", "logs", "bits", "n_bytes", "rare"])
-
-    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id"), scored(text_bytes(docs["text"])).alias("s")), "scores")
-    rare = rows.select("row_id", F.explode("s.rare").alias("key")).join(words, "key", "left")
-    added = rare.groupBy("row_id").agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"))
-    share = math.log10(train_tokens + 0.5 * (distinct + 1))
-    return rows.join(added, "row_id", "left").select(
+    text = text_bytes(docs["text"])
+    block = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.pandas_udf(_block, "long")(F.octet_length(text))
+    learned = F.coalesce(learned_from, F.lit(False)).alias("learned")
+    kept = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id"), learned, block.alias("block")), "texts")
+    rows = kept.withColumn("text", text_bytes(F.col("row.text")))
+    spelling, total = learn_spelling(rows.where("learned").select("text"))
+    evidence = stored(gather_evidence(rows, spelling, total), "evidence")
+
+    blocks = evidence.where("row_id is null")
+    distinct = blocks.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    cells = blocks.where("learned > 0").select("learned", F.posexplode("weights").alias("cell", "weight"))
+    means = cells.groupBy("cell").agg((F.sum(F.col("weight") * F.col("learned")) / F.sum("learned")).alias("weight")).orderBy("cell").collect()
+    weights = np.array([r.weight for r in means] or [0.0] * (GATES * PREDICTORS)).reshape(GATES, PREDICTORS)
+    ends = rows.where("learned").count()
+
+    @F.pandas_udf("double")
+    def bits(words: pd.Series, pairs: pd.Series, spellings: pd.Series) -> pd.Series:
+        out = []
+        for i in range(0, len(words), 512):
+            word, pair = (np.frombuffer(b"".join(s.iloc[i : i + 512]), np.uint32) for s in (words, pairs))
+            spelled = np.frombuffer(b"".join(spellings.iloc[i : i + 512]), np.float32)
+            size = np.array([len(w) // 4 for w in words.iloc[i : i + 512]])
+            first = np.cumsum(size) - size
+            before = np.roll(word, 1)
+            before[first] = ends
+            stretch = np.zeros(len(word), np.int64)
+            cost, _ = mixed_bits(word, pair, before, spelled, total, np.repeat(np.arange(len(size)), size), stretch, weights)
+            out.append(np.add.reduceat(cost, first))
+        return pd.Series(np.concatenate(out) if out else [], dtype=float)
+
+    scores = evidence.where("row_id is not null").select("row_id", "n_tokens", "n_known", "logs", "n_bytes", bits("word", "pair", "spelled").alias("bits"))
+    share = math.log10(total + 0.5 * (distinct + 1))
+    return kept.join(scores, "row_id").select(
         "row",
-        "s.n_tokens",
-        (F.col("s.n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(int(train_tokens)).cast("long").alias("train_tokens"),
-        (F.col("s.logs") + F.coalesce(added["logs"], F.lit(0.0)) - F.col("s.n_tokens") * share).alias("base_score"),
-        (F.col("s.bits") * -math.log10(2)).alias("score"),
-        "s.n_bytes",
+        "n_tokens",
+        "n_known",
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * share).alias("base_score"),
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        "n_bytes",
     )
 
 
