@@ -282,7 +282,7 @@ def score_documents(docs: DataFrame, learned_from: Column) -> DataFrame:
             first = np.cumsum(size) - size
             before = np.roll(word, 1)
             before[first] = ends
-            stretch = np.zeros(len(word), np.int64)
+            stretch = (np.arange(len(word)) - np.repeat(first, size)) // REFINE
             cost, _ = mixed_bits(word, pair, before, spelled, total, np.repeat(np.arange(len(size)), size), stretch, weights)
             out.append(np.add.reduceat(cost, first))
         return pd.Series(np.concatenate(out) if out else [], dtype=float)
