@@ -222,6 +222,17 @@ def gather_evidence(rows: DataFrame, spelling: Spelling, total: int) -> DataFram
 
         counted = np.repeat(block["learned"].to_numpy(bool), size)
         weights = np.zeros((GATES, PREDICTORS))
+        if counted.any():
+            text = np.repeat(np.arange(len(texts)), size)
+            same, _ = pd.factorize(np.tile(text, 2) * len(keys) + place)
+            others = n - np.where(np.tile(counted, 2), np.bincount(same)[same], 0)
+            new_word, new_pair = others[: len(flat)], others[len(flat) :]
+            first = np.cumsum(size) - size
+            before = np.roll(new_word, 1)
+            before[first] = new_word[first + size - 1]
+            data = [a[counted] for a in (new_word, new_pair, before, spelled)]
+            one = np.zeros(int(counted.sum()), np.int64)
+            weights = mixed_bits(*data, total, one, np.arange(len(one)) // LEARN, weights)[1][0]
 
         ends = np.cumsum(size)
         known, logs = np.add.reduceat(word > 0, ends - size, dtype=np.int64), np.add.reduceat(np.log10(word + 0.5), ends - size)
