@@ -22,10 +22,19 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Long runs of letters, digits and signs with a digit among them: secrets, perhaps.
-CANDIDATE = r"(?:\G|(?<![A-Za-z0-9+/_=-]))(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
 #: Words that announce a secret.
 SECRET_WORDS = ["token", "secret", "password", "passwd", "apikey", "api_key", "access_key", "bearer", "credential"]
+#: Such a word and an assignment sign stand before.  The shorter looks back come first and spare most places the long one.
+ANNOUNCED = (
+    r"(?<=[=:\s\"'])(?<=[=:]\s{0,3}[\"']?)"
+    rf"(?<=(?i:{'|'.join(SECRET_WORDS)})s?[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?)"
+)
+#: Secrets, perhaps: announced values of any length, in quotes or up to a space,
+#: and long runs of letters, digits and signs with a digit among them.
+CANDIDATE = (
+    rf"{ANNOUNCED}(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|(?<![\"'])[^\s\"',;]++)"
+    r"|(?:\G|(?<![A-Za-z0-9+/_=-]))(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+)
 KINDS = [*PATTERNS, "secret"]
 
 SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
