@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from fxtally.session import run_dir
 
+#: A word: what stands between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table of documents: doc_id, text, lang, source, n_chars."""
@@ -29,6 +32,11 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def word_count(text: Column) -> Column:
+    """Number of words in a text; a null text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))
+
+
 def doc_fold(doc_id: Column, folds: int = 5) -> Column:
     """Stable fold of a document: CRC-32 of its id written as text, modulo ``folds``."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
