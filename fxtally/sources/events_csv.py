@@ -20,14 +20,12 @@ from fxtally import schemas
 from fxtally.functions.dates import parse_event_ts
 from fxtally.functions.json import is_valid_json
 
-_CORRUPT = "_corrupt_line"
 # Stand-in for a quoted empty cell, so it can be told apart from an empty
 # unquoted cell (NULL).
 _QUOTED_EMPTY = "\u0001quoted empty cell\u0001"
 
 CSV_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "quote": '"',
     "escape": '"',
     "nullValue": "",
@@ -36,44 +34,35 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_TEXT_SCHEMA = ", ".join(f"`{c}` string" for c in schemas.EVENT_COLUMNS) + f", `{_CORRUPT}` string"
+_TEXT_SCHEMA = ", ".join(f"`{c}` string" for c in schemas.EVENT_COLUMNS)
 
 _INTEGER = r"^[+-]?\d+$"
 
 
-def _typed(cells: DataFrame, keep: list[str]) -> DataFrame:
-    """Type the sixteen text cells and add ``bad_reason`` (NULL when the line is good)."""
-    text = {c: F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c))
-            for c in schemas.EVENT_COLUMNS}
-    ts = parse_event_ts(text["ts"])
-    project_id = F.when(text["project_id"].rlike(_INTEGER), text["project_id"].try_cast("bigint"))
-    ident = F.when(text["ident"].rlike(_INTEGER), text["ident"].try_cast("bigint"))
-
-    reasons = [
-        (F.col(_CORRUPT).isNotNull(), "not 16 CSV fields"),
-        (text["project_id"].isNotNull() & project_id.isNull(), "project_id is not an integer"),
-        (text["ident"].isNotNull() & ident.isNull(), "ident is not an integer"),
-        (text["ts"].isNotNull() & ts.isNull(), "unreadable ts"),
-        (~F.coalesce(is_valid_json(text["props"]), F.lit(True)), "props is not valid JSON"),
-        (~F.coalesce(is_valid_json(text["nums"]), F.lit(True)), "nums is not valid JSON"),
-    ]
-    bad = None
-    for cond, why in reasons:
-        bad = F.when(cond, F.lit(why)) if bad is None else bad.when(cond, F.lit(why))
-
-    typed = {c: text[c] for c in schemas.EVENT_COLUMNS}
-    typed.update({"ts": ts, "project_id": project_id, "ident": ident})
-    return cells.select(
-        *keep,
-        *[typed[c].alias(c) for c in schemas.EVENT_COLUMNS],
-        bad.alias("bad_reason"),
-    )
+def _occurrences(text: Column, char: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+
+
+def _has_all_cells(line: Column) -> Column:
+    """True when the line is exactly as many properly quoted cells as an event has columns.
+
+    With every quoted stretch shortened to one quote, a proper cell is either
+    nothing but quotes or has none.  An odd number of quotes means that the
+    line ends inside a quoted cell.
+    """
+    outline = F.regexp_replace(line, '"[^"]*+"', '"')
+    misplaced = outline.rlike('[^,"]"|"[^,"]') | (_occurrences(line, '"') % 2 != 0)
+    return ~misplaced & (_occurrences(outline, ",") == len(schemas.EVENT_COLUMNS) - 1)
 
 
 def split_event_lines(lines: DataFrame) -> DataFrame:
-    """Every row of a table with a ``line`` column, with typed cells and ``bad_reason``.
+    """Every row of a table with a ``line`` column, with typed cells and ``bad_column``.
 
-    Header lines (``line_no`` 1) are included; callers drop them.
+    ``bad_column`` names the first column whose cell can't be read, or is
+    ``line`` when the line isn't sixteen CSV cells, or NULL for a good line.
+    An empty cell is never bad, quoted or not: it is NULL, except that a quoted
+    one is an empty text in a text column.  A JSON document that names a member
+    twice is bad.  Header lines (``line_no`` 1) are included; callers drop them.
     """
     # The cells come out of a one-row generator rather than a projection:
     # the optimizer would otherwise push the strictness filter below the
@@ -81,25 +70,37 @@ def split_event_lines(lines: DataFrame) -> DataFrame:
     cells = F.from_csv(F.col("line"), _TEXT_SCHEMA, CSV_OPTIONS)
     others = [c for c in lines.columns if c != "line"]
     parsed = lines.select(*others, "line", F.inline(F.array(cells)))
-    # The parser takes a blank line for sixteen empty cells.
-    blank = F.trim(F.coalesce("line", F.lit(""))) == ""
-    checked = parsed.withColumn(_CORRUPT, F.when(blank, F.lit("")).otherwise(F.col(_CORRUPT)))
-    return _typed(checked, [*others, "line"])
+
+    columns = {c: F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)) for c in schemas.EVENT_COLUMNS}
+    text = {c: F.when(F.col(c) != _QUOTED_EMPTY, F.col(c)) for c in ("ts", "project_id", "ident", "props", "nums")}
+    columns["ts"] = parse_event_ts(text["ts"])
+    for c in ("project_id", "ident"):
+        columns[c] = F.when(text[c].rlike(_INTEGER), text[c].try_cast("bigint"))
+    for c in ("props", "nums"):
+        columns[c] = text[c]
+
+    bad = F.when(~F.coalesce(_has_all_cells(F.col("line")), F.lit(False)), F.lit("line"))
+    for c in schemas.EVENT_COLUMNS:
+        if c in ("ts", "project_id", "ident"):
+            bad = bad.when(text[c].isNotNull() & columns[c].isNull(), F.lit(c))
+        elif c in ("props", "nums"):
+            bad = bad.when(~is_valid_json(text[c]), F.lit(c))
+    return parsed.select(*others, "line", *[columns[c].alias(c) for c in schemas.EVENT_COLUMNS], bad.alias("bad_column"))
 
 
 def fail_on_bad(rows: DataFrame, where: Column | None = None) -> DataFrame:
-    """Keep the rows, raising on the first one whose ``bad_reason`` is set.
+    """Keep the rows, raising on the first one whose ``bad_column`` is set.
 
     The check is a filter, so it survives column pruning: any plan that
     reads these rows validates every one of them.
     """
-    message = F.concat(F.lit("malformed event line: "), F.col("bad_reason"))
+    message = F.concat(F.lit("malformed event line: "), F.when(F.col("bad_column") == "line", "not 16 CSV fields").otherwise(F.concat(F.lit("unreadable "), "bad_column")))
     if "file_name" in rows.columns:
         message = F.concat(message, F.lit(" in "), F.col("file_name"))
     if "line_no" in rows.columns:
         message = F.concat(message, F.lit(" line "), F.col("line_no").cast("string"))
-    check = F.when(F.col("bad_reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
-    return rows.where(check).drop("bad_reason")
+    check = F.when(F.col("bad_column").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
+    return rows.where(check).drop("bad_column")
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
@@ -115,16 +116,22 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """Strictly read landed event CSV files under ``path`` into the 16 event columns.
 
-    ``path`` may be a folder (read recursively) or a glob.  Header lines are
-    told by their text, so a file with another header fails.  The lines are
-    checked as those of a table are; blank ones fail.
+    ``path`` may be a folder (read recursively) or a glob.  Each file must have
+    the header line exactly once, so a file without it, with another one or
+    with a repeated one fails.  The other lines are checked as those of a
+    table are; blank ones fail.
     """
     reader = spark.read
     if not any(ch in path for ch in "*?["):
         reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
     lines = reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
-    data = lines.where(F.col("line") != F.lit(schemas.EVENTS_HEADER))
-    return fail_on_bad(split_event_lines(data).drop("line")).drop("file_name")
+    is_header = F.col("line") == F.lit(schemas.EVENTS_HEADER)
+    headers = lines.groupBy("file_name").agg(F.count_if(is_header).alias("headers"))
+    # One value for the whole folder, from a pass that only compares lines.
+    wrong = headers.where("headers != 1").agg(F.min(F.struct("file_name", "headers"))).scalar()
+    message = F.concat(F.lit("malformed event file: "), wrong["headers"].cast("string"), F.lit(" header lines in "), wrong["file_name"])
+    checked = F.when(wrong.isNotNull(), F.raise_error(message)).otherwise(~is_header)
+    return fail_on_bad(split_event_lines(lines.where(checked)).drop("line")).drop("file_name")
 
 
 def validate_event_files(lines: DataFrame) -> DataFrame:
@@ -135,7 +142,7 @@ def validate_event_files(lines: DataFrame) -> DataFrame:
     """
     checked = split_event_lines(lines)
     is_data = F.col("line_no") != 1
-    is_bad = is_data & F.col("bad_reason").isNotNull()
+    is_bad = is_data & F.col("bad_column").isNotNull()
     return checked.groupBy("file_name").agg(
         F.count_if(is_data).alias("data_lines"),
         F.count_if(is_bad).alias("bad_lines"),

@@ -90,7 +90,7 @@ def test_scan_matches_plain_python_parser(spark, data_dir, utc, tables):
 
 
 def test_golden_lines_keep_text_exactly(spark, utc):
-    extra = 'a ,,e,1,"",99,,,,,,,,,,'  # made up: a trailing space and a quoted empty cell
+    extra = 'a ,"",e,1,"",99,,,,,,,,,"",""'  # made up: a trailing space and quoted empty cells
     scanned = parse_event_lines(event_lines(spark, [*GOLDEN_EVENT_LINES, extra])).collect()
     rows = {r.ident: r for r in scanned}
     assert rows[1].props == '{"currencySymbol":"SFL","note":"a,b"}'
@@ -100,12 +100,13 @@ def test_golden_lines_keep_text_exactly(spark, utc):
     assert rows[13].project_id is None
     assert (rows[2].app, rows[2].event, rows[2].source, rows[2].user_id) == ("shop", "sell", None, None)
     odd = [r for r in scanned if r.app == "a "][0]
-    assert (odd.ts, odd.event, odd.project_id, odd.source, odd.props) == (None, "e", 1, "", None)
+    assert (odd.ts, odd.event, odd.project_id, odd.source, odd.props, odd.nums) == (None, "e", 1, "", None, None)
 
 
 # Made-up malformed lines: a short row, a long row, non-integer ids, an
-# unreadable time, broken JSON, an empty quoted JSON cell, text after the JSON
-# document and a blank line.
+# unreadable time, broken JSON, a JSON member named twice, text after the JSON
+# document, a line cut off inside its last cell, a quote inside a plain cell, a
+# repeated header and a blank line.
 @pytest.mark.parametrize(
     "bad",
     [
@@ -115,8 +116,11 @@ def test_golden_lines_keep_text_exactly(spark, utc):
         'shop,2024-04-15 02:15:07,buy,1,web,1.5,u1,s1,DE,desktop,linux,6,firefox,124,{},{}',
         'shop,15/04/2024,buy,1,web,1,u1,s1,DE,desktop,linux,6,firefox,124,{},{}',
         'shop,2024-04-15 02:15:07,buy,1,web,1,u1,s1,DE,desktop,linux,6,firefox,124,"{bad",{}',
-        'shop,2024-04-15 02:15:07,buy,1,web,1,u1,s1,DE,desktop,linux,6,firefox,124,{},""',
+        'shop,2024-04-15 02:15:07,buy,1,web,1,u1,s1,DE,desktop,linux,6,firefox,124,{},"{""a"":1,""a"":2}"',
         'shop,2024-04-15 02:15:07,buy,1,web,1,u1,s1,DE,desktop,linux,6,firefox,124,{} {},{}',
+        'shop,2024-04-15 02:15:07,buy,1,web,1,u1,s1,DE,desktop,linux,6,firefox,124,{},"{}',
+        'sh"op,2024-04-15 02:15:07,buy,1,web,1,u1,s"1,DE,desktop,linux,6,firefox,124,{},{}',
+        HEADER,
         "",
     ],
 )
@@ -180,10 +184,13 @@ def test_read_events_csv_from_files(spark, scratch, utc):
     assert files.columns == schemas.EVENT_COLUMNS
 
 
-@pytest.mark.parametrize("bad", ["a,b", ""])
-def test_read_events_csv_rejects_bad_file(spark, scratch, bad):
-    write_files(scratch, {"raw/events/2024-04-15/e.csv": [HEADER, bad, GOLDEN_EVENT_LINES[0]]})
-    with pytest.raises(SPARK_ERRORS, match="malformed event line"):
+@pytest.mark.parametrize("lines", [[HEADER, "a,b"], [HEADER, ""], [HEADER, HEADER], ["app,ts"], []])
+def test_read_events_csv_rejects_bad_file(spark, scratch, lines):
+    write_files(scratch, {
+        "raw/events/2024-04-14/e.csv": [HEADER, *GOLDEN_EVENT_LINES],
+        "raw/events/2024-04-15/e.csv": [*lines, GOLDEN_EVENT_LINES[0]],
+    })
+    with pytest.raises(SPARK_ERRORS, match="malformed event"):
         read_events_csv(spark, f"{scratch}/raw/events").collect()
 
 
