@@ -6,7 +6,9 @@ Usage, with the package shipped to the cluster (for example as a zip in
     spark-submit --py-files fxtally.zip fxtally/__main__.py \\
         daily_project_volume /data/warehouse /data/reports/daily_volume
 
-``python -m fxtally --list`` names the jobs.  The session's settings
+``python -m fxtally --list`` names the jobs.  ``fetch-rates`` and
+``fill-result`` run the rates job and the warehouse job over landed files (see
+:mod:`fxtally.commands`).  The session's settings
 (master, shuffle partitions, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or ``spark-defaults.conf``.
 """
@@ -20,6 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from fxtally import jobs
+from fxtally.commands import COMMANDS
 
 
 def job_names() -> list[str]:
@@ -30,6 +33,9 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in COMMANDS:
+        return COMMANDS[argv[0]](argv[1:])
     parser = argparse.ArgumentParser(prog="fxtally", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder of loaded Parquet tables")
@@ -41,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         for name in job_names():
             print(f"{name:32s} {(getattr(jobs, name).__doc__ or '').strip()}")
+        for name, command in COMMANDS.items():
+            print(f"{name:32s} {command.__doc__}  ({name} --help)")
         return 0
     if not (args.job and args.folder and args.output):
         parser.error("job, folder and output are required")

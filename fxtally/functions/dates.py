@@ -52,18 +52,17 @@ def parse_event_ts(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TS_PATTERN), canonical.try_cast("timestamp"))
 
 
-def quote_date(time_text: Column) -> Column:
-    """Date written in an RFC 3339 quote time, in its own offset.
-
-    NULL for NULL; raises when the text is not valid RFC 3339.
-    """
+def try_quote_date(time_text: Column) -> Column:
+    """Date written in an RFC 3339 quote time, in its own offset; NULL when it isn't one."""
     day = F.regexp_extract(time_text, RFC3339_PATTERN, 1)
     valid = time_text.rlike(RFC3339_PATTERN) & time_text.try_cast("timestamp").isNotNull()
-    return (
-        F.when(time_text.isNull(), F.lit(None).cast("date"))
-        .when(valid, F.to_date(day, "yyyy-MM-dd"))
-        .otherwise(F.raise_error(F.concat(F.lit("invalid RFC 3339 quote time: "), time_text)))
-    )
+    return F.when(valid, F.to_date(day, "yyyy-MM-dd"))
+
+
+def quote_date(time_text: Column) -> Column:
+    """As :func:`try_quote_date`, but raises when a text is not valid RFC 3339."""
+    failed = F.raise_error(F.concat(F.lit("invalid RFC 3339 quote time: "), time_text))
+    return F.when(time_text.isNotNull(), F.coalesce(try_quote_date(time_text), failed))
 
 
 def request_dates(start: str, end: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxtally.operators import amounts, audits
 from fxtally.operators.ordering import order_result as order_rows
-from fxtally.plans import apps, landing, rates, revisions, step_views, volume
+from fxtally.plans import apps, backfill, landing, rates, revisions, step_views, volume, warehouse
 from fxtally.plans.refresh import daily_volume_refresh as run_refresh
 from fxtally.session import run_dir
 from fxtally.sources import tables
@@ -161,6 +161,30 @@ def rates_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return rates.rates_ingest(spark, _table(spark, folder, "rate_responses"), root)
 
 
+def rates_backfill_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Land each day's last good answer of a backfill in which requests failed."""
+    root = f"{run_dir(spark, 'rates-recovery')}/raw/exchange-rates"
+    return backfill.rates_backfill_recovery(spark, _table(spark, folder, "rate_fetches"), root)
+
+
+def days_to_request_again(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of a backfill that have no good answer yet."""
+    return backfill.days_to_request_again(_table(spark, folder, "rate_fetches"))
+
+
+def rates_to_result_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the archived rates, load them with all event lines, and fill a result table."""
+    database = f"fx_{uuid.uuid4().hex[:12]}"
+    responses, lines = _table(spark, folder, "rate_responses"), _lines(spark, folder)
+    return warehouse.rates_to_result_run(spark, responses, lines, database, run_dir(spark, "rates-to-result"))
+
+
+def tolerant_event_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load good event lines, set bad ones aside, and say how each line was loaded."""
+    database = f"fx_{uuid.uuid4().hex[:12]}"
+    return warehouse.tolerant_event_load(spark, _lines(spark, folder), database, run_dir(spark, "tolerant-load"))
+
+
 def stale_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Ingested quotes dated another day than the day requested."""
     return rates.stale_quotes(_table(spark, folder, "rate_responses"))

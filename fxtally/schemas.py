@@ -37,6 +37,14 @@ RESULT = T.StructType([
     T.StructField("total_volume_usd", T.DoubleType(), True),
 ])
 
+# Landed event lines that could not be loaded, with the column at fault.
+REJECTED_LINES = T.StructType([
+    T.StructField("file_name", T.StringType(), True),
+    T.StructField("line_no", T.LongType(), True),
+    T.StructField("line", T.StringType(), True),
+    T.StructField("bad_column", T.StringType(), True),
+])
+
 # Exact type of native-currency amounts.
 AMOUNT = T.DecimalType(38, 9)
 

@@ -35,6 +35,8 @@ from fxtally.functions.dates import request_dates
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESPONSE_SCHEMA = "fetch_date date, fetched_at timestamp, body string"
+# Every request, failed ones included; status and body are NULL when nothing came back.
+REQUEST_SCHEMA = "fetch_date date, fetched_at timestamp, status bigint, body string"
 
 Transport = Callable[[dt.date], "tuple[int, str]"]
 
@@ -100,6 +102,21 @@ class ArchiveTransport:
             return 200, fh.read()
 
 
+def _request_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def request(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for day in pdf["fetch_date"]:
+                try:
+                    status, body = transport(day)
+                except OSError:  # no connection, a timeout, no saved response
+                    status = body = None
+                rows.append((day, dt.datetime.now(dt.timezone.utc), status, body))
+            yield pd.DataFrame(rows, columns=["fetch_date", "fetched_at", "status", "body"]).astype({"status": "Int64"})
+
+    return request
+
+
 def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -143,6 +160,21 @@ def fetch_to_archive(
     )
 
 
+def request_to_archive(
+    spark: SparkSession, start: str, end: str, transport: Transport, archive: str, parallelism: int = 8
+) -> DataFrame:
+    """Request every day of [start, end] once and append the answers to ``archive``, whatever they are.
+
+    A failed request never stops the others.  Returns all archived requests of
+    these days, earlier runs included: ``fetch_date, fetched_at, status, body``.
+    """
+    days = spark.range(1).select(F.explode(request_dates(start, end)).alias("fetch_date"))
+    requests = days.repartition(parallelism).mapInPandas(_request_partition(transport), REQUEST_SCHEMA)
+    requests.write.mode("append").parquet(archive)
+    wanted = F.col("fetch_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+    return spark.read.schema(REQUEST_SCHEMA).parquet(archive).where(wanted)
+
+
 def rates_replay(
     spark: SparkSession, root: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:

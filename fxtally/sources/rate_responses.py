@@ -20,8 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxtally.functions.json import parse_document
-from fxtally.functions.dates import quote_date
+from fxtally.functions.dates import quote_date, try_quote_date
+from fxtally.functions.json import is_valid_json, parse_document
 
 ZERO_DATE = dt.date(1, 1, 1)
 _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -46,19 +46,39 @@ def rates_parse(body: Column) -> Column:
     return F.variant_get(doc, "$.rates", "array<variant>")
 
 
-def quote_fields(quote: Column) -> dict[str, Column]:
-    """``symbol``, ``rate`` and ``date`` of one quote VARIANT, with zero values."""
+def try_quote_fields(quote: Column) -> dict[str, Column]:
+    """``symbol``, ``rate`` and ``date`` of one quote VARIANT, with zero values.
+
+    A rate that isn't a number, or a time that isn't RFC 3339, gives NULL.
+    """
     time_v, sym_v, rate_v = (_member(quote, f) for f in ("time", "asset_id_quote", "rate"))
-    rate_kind = F.schema_of_variant(rate_v)
-    rate = (
-        F.when(~_present(rate_v), F.lit(0.0))
-        .when(rate_kind.rlike(_NUMBER_KINDS), rate_v.cast("double"))
-        .otherwise(F.raise_error(F.concat(F.lit("non-numeric quote rate: "), rate_v.cast("string"))))
-    )
-    time_text = F.when(_present(time_v), time_v.cast("string"))
-    symbol = F.when(_present(sym_v), sym_v.cast("string")).otherwise(F.lit(""))
-    date = F.coalesce(quote_date(time_text), F.lit(ZERO_DATE.isoformat()).cast("date"))
-    return {"symbol": symbol, "rate": rate, "date": date}
+    is_number = F.schema_of_variant(rate_v).rlike(_NUMBER_KINDS)
+    return {
+        "symbol": F.when(_present(sym_v), sym_v.cast("string")).otherwise(F.lit("")),
+        "rate": F.when(~_present(rate_v), F.lit(0.0)).when(is_number, rate_v.cast("double")),
+        "date": F.when(_present(time_v), try_quote_date(time_v.cast("string"))).otherwise(F.lit(ZERO_DATE.isoformat()).cast("date")),
+    }
+
+
+def quote_fields(quote: Column) -> dict[str, Column]:
+    """As :func:`try_quote_fields`, but raises on an unreadable rate or time."""
+    fields = try_quote_fields(quote)
+    for name, member, message in (("rate", "rate", "non-numeric quote rate: "), ("date", "time", "invalid RFC 3339 quote time: ")):
+        fields[name] = F.coalesce(fields[name], F.raise_error(F.concat(F.lit(message), _member(quote, member).cast("string"))))
+    return fields
+
+
+def try_response_records(body: Column) -> Column:
+    """Array of all rate records in a response body; NULL when any part of it is unreadable.
+
+    Accepts exactly the bodies that :func:`rates_parse` and :func:`quote_fields`
+    accept.  A body without quotes gives an empty array.
+    """
+    doc = F.when(is_valid_json(body), F.try_parse_json(body))
+    without = doc.isNotNull() & ~F.coalesce(_present(F.try_variant_get(doc, "$.rates", "variant")), F.lit(False))
+    quotes = F.when(without, F.array().cast("array<variant>")).otherwise(F.try_variant_get(doc, "$.rates", "array<variant>"))
+    records = F.transform(quotes, lambda quote: F.struct(*[c.alias(n) for n, c in try_quote_fields(quote).items()]))
+    return F.when(~F.exists(records, lambda r: r["rate"].isNull() | r["date"].isNull()), records)
 
 
 def rates_flatten(responses: DataFrame, keep: list[str]) -> DataFrame:

@@ -75,21 +75,14 @@ def read_rates_ndjson(spark: SparkSession, root: str) -> DataFrame:
     Finds flat ``<root>/<day>.json`` files and per-day
     ``<root>/fetch_date=<day>/part-*.json`` folders alike (recursive
     lookup, so the folder name is not turned into a column).  Returns
-    ``date, rate, symbol``; lines keep their own date.  A blank line fails.  A
-    line without any value marks a day that was fetched but had no quotes, and
-    gives no row.
+    ``date, rate, symbol``; lines keep their own date.  A blank line fails.
     """
     text = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
         .text(root)
     )
-    return (
-        # A generator keeps the filter from repeating the parse for each field.
-        text.select(F.inline(F.array(rate_record(F.col("value")))))
-        .select("date", "rate", "symbol")
-        .dropna(how="all")
-    )
+    return text.select(rate_record(F.col("value")).alias("_r")).select("_r.date", "_r.rate", "_r.symbol")
 
 
 # Reference SQL (DuckDB dialect) over a table of landed lines named rate_files.

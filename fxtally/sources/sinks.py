@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_parquet_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -26,23 +25,17 @@ def write_daily_rates(records: DataFrame, root: str, fetched: DataFrame | None =
 
     Writes ``<root>/fetch_date=<day>/part-*.json`` with ``symbol, rate,
     date`` per line.  Only the days present in ``records`` are replaced
-    (dynamic partition overwrite); other days stay as they are.  The job
-    commits all its days at once, so a failed run leaves every earlier
+    (dynamic partition overwrite); other days stay as they are.  Days with
+    records are committed at once, so a failed run leaves every earlier
     landing in place and a rerun after a stop neither loses nor repeats a
     day.  Rows are clustered by day first so each day is one file.
 
-    ``fetched`` lists the requested days (``fetch_date``).  One of them without
-    any record is landed as a single line without values, which replaces what
-    an earlier fetch of that day left.
+    ``fetched`` lists the requested days (``fetch_date``).  Those without any
+    record are then overwritten with no lines, one by one, so that nothing of an
+    earlier fetch of them stays.
     """
-    landed = records.select("symbol", "rate", "date", "fetch_date")
-    if fetched is not None:
-        days = fetched.select("fetch_date").distinct()
-        empty = days.join(records.select("fetch_date").distinct(), "fetch_date", "left_anti")
-        values = [F.lit(None).cast(landed.schema[c].dataType).alias(c) for c in ("symbol", "rate", "date")]
-        landed = landed.unionByName(empty.select(*values, "fetch_date"))
     (
-        landed
+        records.select("symbol", "rate", "date", "fetch_date")
         .repartition("fetch_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -50,9 +43,15 @@ def write_daily_rates(records: DataFrame, root: str, fetched: DataFrame | None =
         .partitionBy("fetch_date")
         .json(root)
     )
+    if fetched is not None:
+        days = fetched.select("fetch_date").where("fetch_date is not null").distinct()
+        without = days.join(records.select("fetch_date").distinct(), "fetch_date", "left_anti")
+        nothing = records.select("symbol", "rate", "date").limit(0)
+        for day in without.orderBy("fetch_date").collect():
+            nothing.write.mode("overwrite").json(f"{root}/fetch_date={day.fetch_date}")
 
 
 def read_daily_rates(spark: SparkSession, root: str) -> DataFrame:
     """Landed rate records with their requested day: fetch_date, symbol, rate, date."""
     df = spark.read.schema("symbol string, rate double, date date, fetch_date date").json(root)
-    return df.select("fetch_date", "symbol", "rate", "date").dropna(how="all", subset=["symbol", "rate", "date"])
+    return df.select("fetch_date", "symbol", "rate", "date")

@@ -18,6 +18,7 @@ from fxtally import schemas
 EVENTS_TABLE = "events"
 RATES_TABLE = "rates"
 RESULT_TABLE = "daily_volume"
+REJECTED_TABLE = "rejected_event_lines"
 
 TABLE_SCHEMAS = {
     EVENTS_TABLE: schemas.EVENTS,
@@ -70,12 +71,19 @@ def create_table(
 
 
 def create_tables(
-    spark: SparkSession, database: str, location: str, now: dt.datetime | None = None
+    spark: SparkSession, database: str, location: str, now: dt.datetime | None = None, names: dict[str, str] | None = None
 ) -> dict[str, str]:
-    """Create the namespace and the events, rates and result tables under ``location``."""
+    """Create the namespace and the events, rates and result tables under ``location``.
+
+    ``names`` gives tables other names than their usual ones.  Returns the
+    qualified names by the usual ones.
+    """
+    names = {table: table for table in TABLE_SCHEMAS} | (names or {})
+    if len(set(names.values())) != len(TABLE_SCHEMAS):
+        raise ValueError(f"tables need different names, each for one of {list(TABLE_SCHEMAS)}: {names}")
     create_database(spark, database, location)
     return {
-        table: create_table(spark, database, table, schema, f"{location}/{table}", now)
+        table: create_table(spark, database, names[table], schema, f"{location}/{names[table]}", now)
         for table, schema in TABLE_SCHEMAS.items()
     }
 
