@@ -147,11 +147,11 @@ def test_streaming_recovers_from_a_crash_inside_a_batch(spark, scratch, data_dir
     original = volume_store.VolumeStore._overwrite
     calls = {"n": 0}
 
-    def crashing(df, path, partition):
+    def crashing(df, path, *partition):
         calls["n"] += 1
         if calls["n"] == 4:
             raise RuntimeError("simulated crash")  # made up for the test
-        original(df, path, partition)
+        original(df, path, *partition)
 
     monkeypatch.setattr(volume_store.VolumeStore, "_overwrite", staticmethod(crashing))
     stream = event_stream(spark, f"{source}/*", max_files_per_trigger=1)
@@ -175,13 +175,13 @@ def test_refresh_recovers_from_a_crash_inside_a_run(spark, scratch, monkeypatch)
     original = volume_store.VolumeStore._overwrite
     calls = {"n": 0}
 
-    def crashing(df, path, partition):
+    def crashing(df, path, *partition):
         calls["n"] += 1
         # Day one writes totals, result and ledger; day two crashes after its
         # totals, on its result write.
         if calls["n"] == 5:
             raise RuntimeError("simulated crash")  # made up for the test
-        original(df, path, partition)
+        original(df, path, *partition)
 
     monkeypatch.setattr(volume_store.VolumeStore, "_overwrite", staticmethod(crashing))
     with pytest.raises(RuntimeError, match="simulated crash"):
@@ -208,3 +208,37 @@ def test_streaming_result_is_current_after_each_batch(spark, scratch, data_dir):
                                                 available_now=True)
         query.awaitTermination()
         assert_same(as_dict(store.result()), as_dict(daily_project_volume(seen, rates)))
+
+
+def test_a_unit_merged_again_takes_back_what_it_no_longer_holds(spark, scratch):
+    from fxtally.plans.volume_store import VolumeStore
+
+    store = VolumeStore(spark, scratch, golden_rates(spark))
+    other = events_csv_scan(lines_frame(spark, {"raw/events/2024-04-17/b.csv": [HEADER, *GOLDEN_EVENT_LINES[3:6]]}))
+    whole = events_csv_scan(lines_frame(spark, {"raw/events/2024-04-16/a.csv": [HEADER, *GOLDEN_EVENT_LINES]}))
+    part = whole.where("line_no > 12")
+    assert part.select(F.to_date("ts")).distinct().count() < whole.select(F.to_date("ts")).distinct().count()
+    for unit, events in (("b", other), ("a", whole), ("a", part)):
+        store.merge(events, unit)
+    assert_same(as_dict(store.result()), as_dict(daily_project_volume(part.unionByName(other), store.rates)))
+    store.merge(part.limit(0), "a")
+    assert_same(as_dict(store.result()), as_dict(daily_project_volume(other, store.rates)))
+
+
+def test_a_merge_reads_only_the_days_it_touches(spark, scratch, monkeypatch):
+    from fxtally.plans.volume_store import VolumeStore
+
+    rates = golden_rates(spark)
+    daily_volume_refresh(spark, split_days(spark), rates, scratch)
+    read, original = [], VolumeStore._read
+
+    def noted(store, path, schema, partition=""):
+        found = original(store, path, schema, partition)
+        read.extend(f for f in found.inputFiles() if "date=" in f)
+        return found
+
+    monkeypatch.setattr(VolumeStore, "_read", noted)
+    one_day = events_csv_scan(lines_frame(spark, {"raw/events/2024-04-18/e.csv": [HEADER, GOLDEN_EVENT_LINES[0]]}))
+    VolumeStore(spark, scratch, rates).merge(one_day, "2024-04-18")
+    day = one_day.select(F.to_date("ts").cast("string")).first()[0]
+    assert read and all(f"date={day}/" in f for f in read)
