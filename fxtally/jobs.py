@@ -14,9 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxtally.operators import amounts, audits
+from fxtally.operators import amounts, audits, json_profile, rate_checks
 from fxtally.operators.ordering import order_result as order_rows
-from fxtally.plans import apps, backfill, landing, rates, revisions, step_views, volume, warehouse
+from fxtally.plans import apps, backfill, landing, rates, reports, revisions, step_views, users, volume, warehouse
 from fxtally.plans.refresh import daily_volume_refresh as run_refresh
 from fxtally.session import run_dir
 from fxtally.sources import tables
@@ -185,6 +185,41 @@ def tolerant_event_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.tolerant_event_load(spark, _lines(spark, folder), database, run_dir(spark, "tolerant-load"))
 
 
+def volume_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction count and USD volume at every level of day, app and project."""
+    return reports.volume_cube(_events(spark, folder), _rates(spark, folder))
+
+
+def weekly_project_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The top projects of each week by USD volume, and where each stood the week before."""
+    return reports.weekly_project_ranking(_events(spark, folder), _rates(spark, folder))
+
+
+def distinct_users_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per app and day, week and month, from stored daily summaries."""
+    return users.distinct_users_rollup(users.add_users(spark, _events(spark, folder), f"{run_dir(spark, 'users')}/daily"))
+
+
+def event_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users go on from buying to selling to renting land, by month of first purchase."""
+    return users.event_funnel(_events(spark, folder))
+
+
+def rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Exchange rates far from those of the days around them."""
+    return rate_checks.rate_outliers(_rates(spark, folder))
+
+
+def symbol_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated symbols that each unrated event currency may be a misspelling of."""
+    return rate_checks.symbol_suggestions(_events(spark, folder), _rates(spark, folder))
+
+
+def json_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the events' JSON columns, with its types and how often it occurs."""
+    return json_profile.json_field_profile(_events(spark, folder))
+
+
 def stale_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Ingested quotes dated another day than the day requested."""
     return rates.stale_quotes(_table(spark, folder, "rate_responses"))
