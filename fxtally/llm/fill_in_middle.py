@@ -15,6 +15,8 @@ from fxtally.llm.common import documents
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 #: Characters of a text that travel in one piece at most.
 PIECE_CHARS = 1 << 16
+#: Texts that a task cuts at once.
+TEXTS_AT_ONCE = 500
 #: Of 100 texts, how many are rearranged; and of 100 of those, how many begin with the suffix.
 REARRANGED, SUFFIX_FIRST = 90, 20
 
@@ -53,6 +55,11 @@ def original(form: str, text: str) -> list[tuple[int, str]]:
     return [(0 if form == "psm" else 2, one), (2 if form == "psm" else 0, two), (1, middle)]
 
 
+def _small(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
+
+
 def _pieces(parts: list[tuple[int, str]]) -> list[tuple[int, str]]:
     """The same parts in short pieces, each with its place; an empty text is one empty piece."""
     sizes = {rank: -(-len(part) // PIECE_CHARS) for rank, part in parts}
@@ -125,7 +132,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 1) -> DataFrame:
     """
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in _small(batches):
             texts = batch["text"].to_pylist()
             cuts = [cut_text(i or "", t, seed) for i, t in zip(batch["doc_id"].to_pylist(), texts)]
             numbers = {
@@ -150,7 +157,7 @@ def restore_texts(formed: DataFrame) -> DataFrame:
     """
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in _small(batches):
             yield _piece_batch(batch, [original(f, t) for f, t in zip(batch["form"].to_pylist(), batch["text"].to_pylist())], {})
 
     keyed = _keyed(formed).withColumn("form", F.col("row.form")).withColumn("spread", F.lit(0).cast("long"))

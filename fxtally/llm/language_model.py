@@ -1,4 +1,4 @@
-"""Language-model scores of documents: context predictors, mixed by weights that follow each text."""
+"""Language-model scores of documents: bits of words, predicted by contexts whose weights follow each text."""
 
 from __future__ import annotations
 
@@ -14,18 +14,24 @@ from pyspark.sql import functions as F
 
 from fxtally.llm.common import doc_fold, documents, stored, text_bytes
 
-#: Predictors of a word: by the word before it, by its own frequency, and by its spelling.
+#: Bits of a word's code, which are predicted one by one.
+CODE_BITS = 12
+#: Contexts that predict a bit: the corpus, the word before, and the text so far.
 PREDICTORS = 3
 #: Sets of weights, one for each magnitude of the count of the word before.
 GATES = 24
-#: Words of a text between two refinements of its weights, and words when weights are first learned.
-REFINE, LEARN = 64, 4096
-#: Step of a refinement, and the number of words at which it is half taken.
-STEP, CAUTION = 2.0, 50
-#: Bytes of text whose contexts are looked up together, and ranges of context hashes.
-BLOCK_BYTES, RANGE_BITS = 8 << 20, 10
-#: Weight of the next shorter context when a byte is predicted.
-BACKING = 2.0
+#: Weights that every text starts with, and words between two refinements of them.
+START, REFINE = (-0.3, 0.8, 0.6), 64
+#: Step of a refinement, and how many bits at once halve it.
+STEP, CAUTION = 2.0, 200
+#: Weight of the corpus where the word before, or the text so far, is seldom seen.
+BACKING_WORD, BACKING_TEXT = 1.0, 12.0
+#: Share of new words expected where a text begins.
+NEW_WORDS = 0.03
+#: Bytes of text whose contexts are looked up together, and texts scored side by side.
+BLOCK_BYTES, SIDE_BY_SIDE = 8 << 20, 1000
+#: Bytes before a byte that predict it at most, and weight of the next shorter context.
+SPELL_BYTES, BACKING = 4, 1.0
 #: Marks the end of a text, as a word of its own.
 END = b"\0"
 
@@ -36,42 +42,42 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def grams_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the words and the space behind each, with up to three bytes before it in the word.
+    """Every byte of the words and of the spaces behind them, after up to ``SPELL_BYTES`` bytes of its word.
 
-    Returns them as one number a byte, the latest byte lowest, and the sizes of the words.
+    One row for each length of context holds the length, a 16-bit hash of the
+    context, and the byte, as one number.  Also returns the sizes of the words.
     """
     x = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.uint32)
     size = np.fromiter(map(len, words), np.int64, len(words)) + 1
     inside = np.arange(len(x)) - np.repeat(np.cumsum(size) - size, size)
-    grams = x.copy()
-    for i in range(1, 4):
-        grams[i:] |= np.where(inside[i:] >= i, x[:-i], 0) << np.uint32(8 * i)
+    context, grams = np.zeros(len(x), np.uint32), np.empty((SPELL_BYTES + 1, len(x)), np.uint32)
+    for n in range(SPELL_BYTES + 1):
+        if n:
+            # Words are told from their middles, so what stands before a word is a byte 0.
+            context = (context + np.where(inside >= n, np.roll(x, n), 0) + np.uint32(1)) * np.uint32(0x9E3779B1)
+        grams[n] = np.uint32(n << 24) | context >> np.uint32(16) << np.uint32(8) | x
     return grams, size
 
 
 class Spelling:
-    """Predicts each byte of a word from up to three bytes before it.
+    """Predicts each byte of a word from the bytes before it.
 
     A context's counts are completed by the prediction of the next shorter one.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.orders = []
-        for order in range(4):
-            seen, place = np.unique(grams & np.uint32((1 << 8 * (order + 1)) - 1), return_inverse=True)
-            contexts, of = np.unique(seen >> np.uint32(8), return_inverse=True)
-            n = np.bincount(place, counts, len(seen))
-            self.orders.append((seen, n, contexts, np.bincount(of, n, len(contexts))))
+        order = np.argsort(grams)
+        self.grams, self.n = grams[order], counts[order]
+        self.contexts, of = np.unique(self.grams >> np.uint32(8), return_inverse=True)
+        self.total = np.bincount(of, self.n, len(self.contexts))
 
     def bits(self, words: list[bytes]) -> np.ndarray:
         """Bits that it takes to spell each word."""
         grams, size = grams_of(words)
-        different, place = np.unique(grams, return_inverse=True)
-        chance = np.full(len(different), 1 / 256)
-        for order, (seen, n, contexts, total) in enumerate(self.orders):
-            gram = different & np.uint32((1 << 8 * (order + 1)) - 1)
-            chance = (_looked_up(gram, seen, n) + BACKING * chance) / (_looked_up(gram >> np.uint32(8), contexts, total) + BACKING)
-        return np.add.reduceat(-np.log2(chance)[place], np.cumsum(size) - size)
+        chance = np.full(grams.shape[1], 1 / 256)
+        for gram in grams:
+            chance = (_looked_up(gram, self.grams, self.n) + BACKING * chance) / (_looked_up(gram >> np.uint32(8), self.contexts, self.total) + BACKING)
+        return np.add.reduceat(-np.log2(chance), np.cumsum(size) - size)
 
 
 def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -81,32 +87,51 @@ def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.n
     return np.where(keys[at] == wanted, values[at], 0)
 
 
-def learn_spelling(texts: DataFrame) -> tuple[Spelling, int]:
-    """Learn spelling from the different words of every text; returns the number of all words and ends, too."""
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def codes_of(hashes: np.ndarray) -> np.ndarray:
+    """Codes of words, from the low bits of their hashes."""
+    return (hashes & np.uint64((1 << CODE_BITS) - 1)).astype(np.int64)
+
+
+def learn_corpus(texts: DataFrame) -> tuple[Spelling, np.ndarray]:
+    """Learn from every text how words are spelled, and how often each code occurs.
+
+    The driver gets one count for every code, and for every hash of a context and
+    a byte behind it: at most 2^24 for each length, of which text uses few.
+    """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            different, total = Counter(), 0
+            words = Counter()
             for text in batch["text"]:
-                found = words_of(text)
-                total += len(found) + 1
-                different.update({END, *found})
-            grams, size = grams_of(list(different))
-            seen, place = np.unique(grams, return_inverse=True)
-            n = np.bincount(place, np.repeat(np.fromiter(different.values(), np.int64, len(different)), size))
-            yield pd.DataFrame({"gram": np.append(seen.astype(np.int64), -1), "n": np.append(n, total).astype(np.int64)})
+                words.update(words_of(text))
+            words[END] = len(batch)
+            grams, size = grams_of(list(words))
+            seen, n = np.unique(grams, return_counts=True)
+            codes = np.bincount(codes_of(word_hashes(list(words))), np.fromiter(words.values(), np.int64, len(words)))
+            used = np.flatnonzero(codes)
+            yield pd.DataFrame({"gram": np.append(seen.astype(np.int64), -1 - used), "n": np.append(n, codes[used]).astype(np.int64)})
 
     sums = texts.mapInPandas(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    grams = sums[sums["gram"] >= 0]
-    return Spelling(grams["gram"].to_numpy(np.uint32), grams["n"].to_numpy(np.float64)), int(sums["n"][sums["gram"] < 0].sum())
+    grams, codes = sums[sums["gram"] >= 0], sums[sums["gram"] < 0]
+    counts = np.bincount(-1 - codes["gram"].to_numpy(np.int64), codes["n"], 1 << CODE_BITS)
+    return Spelling(grams["gram"].to_numpy(np.uint32), grams["n"].to_numpy(np.float64)), counts
 
 
-def context_keys(texts: list[list[bytes]]) -> tuple[np.ndarray, list[bytes]]:
-    """Hashes of all words (even), then of all words with the one before (odd); and the words, ends included."""
+def context_keys(texts: list[list[bytes]], key_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Keys of all words, keys of all words before with the codes that follow them, the codes, and the words.
+
+    Ends are words, too.  A key keeps the upper ``key_bits`` bits of a word's hash;
+    in the second kind the lowest hold the code, so codes after a word are neighbours.
+    """
     flat = [word for words in texts for word in (*words, END)]
-    word = np.fromiter(map(xxhash.xxh3_64_intdigest, flat), np.uint64, len(flat))
-    pair = np.roll(word, 1) * np.uint64(0x9E3779B97F4A7C15) + word  # a text begins after an end
-    return np.concatenate([word & ~np.uint64(1), pair | np.uint64(1)]), flat
+    hashes = word_hashes(flat)
+    codes = codes_of(hashes)
+    before = np.roll(hashes, 1) >> np.uint64(64 - key_bits + CODE_BITS)  # a text begins after an end
+    return hashes >> np.uint64(64 - key_bits), before << np.uint64(CODE_BITS) | codes.astype(np.uint64), codes, flat
 
 
 def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,135 +152,158 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def context_counts(rows: DataFrame) -> DataFrame:
+def context_counts(rows: DataFrame, key_bits: int, range_bits: int) -> DataFrame:
     """Counts over all texts learned from, for every context that occurs in a block of texts.
 
-    Contexts are told apart by their full hashes.  A row holds the counts for
-    one block and one range of hashes, in the order of the hashes.
-    ``distinct`` adds up to the number of different words learned.
+    A row holds the answers for one block and one range of keys, in the order of
+    the keys: how often each word occurs (``words``), and for each word before and code
+    (``paths``) how often any code followed that word that agrees in the first 0, 1, 2 and
+    so on bits.  ``distinct`` adds up to the number of different words learned.
     """
+    kinds = ("word", "pair")
 
-    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block, part in batch.groupby("block", sort=False):
-                texts = [words_of(t) for t in part["text"]]
-                learned = np.repeat(part["learned"].to_numpy(np.float64), [len(t) + 1 for t in texts])
-                keys, place = _ranked(context_keys(texts)[0])
-                n = np.bincount(place, np.tile(learned, 2)).astype(np.uint32)
-                ranges, first = np.unique(keys >> np.uint64(64 - RANGE_BITS), return_index=True)
-                cut = list(zip(first, [*first[1:], len(keys)]))
-                yield pd.DataFrame(
-                    {"range": ranges.astype(np.int32), "block": block, "keys": [_packed(keys[i:j]) for i, j in cut], "n": [n[i:j].tobytes() for i, j in cut]}
-                )
+    def asked(block: pd.DataFrame) -> pd.DataFrame:
+        texts = [words_of(t) for t in block["text"]]
+        learned = np.repeat(block["learned"].to_numpy(np.float64), [len(t) + 1 for t in texts])
+        out = {}
+        for kind, keys in zip(kinds, context_keys(texts, key_bits)):
+            keys, place = _ranked(keys)
+            n = np.bincount(place, learned).astype(np.uint32)
+            ranges, first = np.unique(keys >> np.uint64(key_bits - range_bits), return_index=True)
+            for r, i, j in zip(ranges.tolist(), first, [*first[1:], len(keys)]):
+                out.setdefault(r, {"range": r, "block": block["block"].iloc[0], "word": b"", "word_n": b"", "pair": b"", "pair_n": b""})
+                out[r] |= {kind: _packed(keys[i:j]), f"{kind}_n": n[i:j].tobytes()}
+        return pd.DataFrame(list(out.values()))
 
     def summed(asked: pd.DataFrame) -> pd.DataFrame:
-        parts = [_unpacked(k) for k in asked["keys"]]
-        keys, place = _ranked(np.concatenate(parts))
-        n = np.bincount(place, np.concatenate([np.frombuffer(c, np.uint32) for c in asked["n"]]))
-        places = np.split(place, np.cumsum([len(p) for p in parts])[:-1])
-        out = []
-        for block, at in asked.groupby("block").indices.items():
-            own = places[at[0]] if len(at) == 1 else np.unique(np.concatenate([places[i] for i in at]))
-            out.append((block, asked["range"].iloc[0], n[own].astype(np.uint32).tobytes(), 0))
-        found = pd.DataFrame(out, columns=["block", "range", "n", "distinct"])
-        found.loc[0, "distinct"] = int(((keys & np.uint64(1) == 0) & (n > 0)).sum())
+        found = asked[["block", "range"]].copy()
+        for kind in kinds:
+            parts = [_unpacked(k) for k in asked[kind]]
+            keys, place = _ranked(np.concatenate(parts))
+            n = np.bincount(place, np.concatenate([np.frombuffer(c, np.uint32) for c in asked[f"{kind}_n"]]), len(keys)).astype(np.uint32)
+            if kind == "word":
+                answers = n[None]
+                found["distinct"] = [int((n > 0).sum())] + [0] * (len(found) - 1)
+            else:
+                answers = np.empty((CODE_BITS + 1, len(keys)), np.uint32)
+                for shared in range(CODE_BITS + 1):
+                    same = np.cumsum(np.diff(keys >> np.uint64(CODE_BITS - shared), prepend=keys[:1]) != 0)
+                    answers[shared] = np.bincount(same, n)[same] if len(keys) else 0
+            places = np.split(place, np.cumsum([len(p) for p in parts])[:-1])
+            found[kind] = [answers[:, at].tobytes() for at in places]
         return found
 
-    packed = rows.select("block", "learned", "text").mapInPandas(asked, "range int, block long, keys binary, n binary")
-    return packed.groupBy("range").applyInPandas(summed, "block long, range int, n binary, distinct long")
+    requests = rows.select("block", "learned", "text").groupBy("block").applyInPandas(
+        asked, "range long, block long, word binary, word_n binary, pair binary, pair_n binary"
+    )
+    return requests.groupBy("range").applyInPandas(summed, "block long, range long, distinct long, word binary, pair binary")
 
 
-def mixed_bits(word: np.ndarray, pair: np.ndarray, before: np.ndarray, spelled: np.ndarray, total: int, text: np.ndarray, stretch: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bits that each word costs, and the weights of every text at its end.
+class Coder:
+    """Adds up the bits of words: is it known, which code has it, which word of that code is it.
 
-    ``word``, ``pair`` and ``before`` count the word, the word after the one
-    before, and the one before.  The chance of a word is the predictors'
-    weighted mean, with the softmax of the weights as shares.  Each text starts
-    from ``weights``, which follow its words after every stretch.
-    """
-    with np.errstate(divide="ignore", invalid="ignore"):
-        logs = np.stack([np.log2(np.where(pair > 0, pair / before, 0)), np.log2(word / max(total, 1)), -spelled], axis=1)
-    top = logs.max(axis=1)
-    chances = np.exp2(logs - top[:, None])
-    own = np.repeat(weights[None], int(text.max(initial=-1)) + 1, axis=0).reshape(-1, PREDICTORS)
-    cell = text * GATES + np.minimum(np.log2(before + 1), GATES - 1).astype(np.int64)
-    order = np.argsort(stretch, kind="stable")
-    bounds = np.append(np.flatnonzero(np.diff(stretch[order], prepend=-1)), len(order))
-    bits = np.empty(len(order))
-    for i, j in zip(bounds, bounds[1:]):
-        at = order[i:j]
-        cells, place, n = np.unique(cell[at], return_inverse=True, return_counts=True)
-        share = np.exp(own[cells] - own[cells].max(axis=1, keepdims=True))
-        share = (share / share.sum(axis=1, keepdims=True))[place]
-        part = share * chances[at]
-        chance = part.sum(axis=1)
-        bits[at] = -top[at] - np.log2(chance)
-        error = part / chance[:, None] - share
-        for k in range(PREDICTORS):
-            own[cells, k] += STEP * np.bincount(place, error[:, k]) / (n + CAUTION)
-    return bits, np.clip(own, -12, 12).reshape(-1, GATES, PREDICTORS)
-
-
-EVIDENCE = "row_id long, n_tokens long, n_known long, logs double, n_bytes long, word binary, pair binary, spelled binary, distinct long, learned long, weights array<double>"
-
-
-def gather_evidence(rows: DataFrame, spelling: Spelling, total: int) -> DataFrame:
-    """What each predictor says of every word of every text, and weights learned in each block.
-
-    Weights are learned from all texts that were counted, each without its own
-    counts, as if it were new.  A block's weights have a row without ``row_id``.
+    Every bit is predicted by several contexts, whose log odds are summed by weight.
     """
-    held = rows.sparkSession.sparkContext.broadcast(spelling)
 
-    def gathered(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+    def __init__(self, codes: np.ndarray):
+        # Counts of all beginnings of codes, as a binary heap: the node of a beginning is 1 and its bits.
+        self.nodes = np.concatenate([[0], *[codes.reshape(1 << bits, -1).sum(axis=1) for bits in range(CODE_BITS + 1)]]) + 0.0
+
+    def bits(self, text: np.ndarray, place: np.ndarray, code: np.ndarray, path: np.ndarray, known: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """Bits of each text, given its words' codes.
+
+        ``text`` and ``place`` tell where a word stands, ``path`` counts the codes after the
+        word before, and ``rest`` is what a word costs once its code (or that it is new) is known.
+        Weights follow each text after every stretch of ``REFINE`` words.
+        """
+        texts = int(text.max()) + 1
+        weights = np.tile(np.array(START, np.float32), (texts * GATES, 1))
+        history = np.zeros((texts, len(self.nodes)), np.float32)
+        new, seen, cost = np.zeros(texts), np.zeros(texts), np.bincount(text, rest, texts)
+        stretch = place // REFINE
+        order = np.argsort(stretch, kind="stable")
+        bounds = np.append(np.flatnonzero(np.diff(stretch[order], prepend=-1)), len(order))
+        for i, j in zip(bounds, bounds[1:]):
+            at = order[i:j]
+            of = text[at]
+            chance = (new[of] + 5 * NEW_WORDS) / (seen[of] + 5)
+            cost += np.bincount(of, -np.log2(np.where(known[at], 1 - chance, chance)), texts)
+            new += np.bincount(of, ~known[at], texts)
+            seen += np.bincount(of, minlength=texts)
+
+            at = at[known[at]]
+            of, own, ways = text[at], code[at], path[:, at].astype(np.float32)
+            cell = of * GATES + np.minimum(np.log2(ways[0] + 1), GATES - 1).astype(np.int64)
+            w, slope, total = weights[cell], np.zeros((PREDICTORS, len(at)), np.float32), np.zeros(len(at), np.float32)
+            node = np.ones(len(at), np.int64)
+            for bit in range(CODE_BITS):
+                below = (1 << bit + 1) | own >> CODE_BITS - bit - 1
+                corpus = (self.nodes[below] + 0.4) / (self.nodes[node] + 0.8)
+                before = (ways[bit + 1] + BACKING_WORD * corpus) / (ways[bit] + BACKING_WORD)
+                here = (history[of, below] + BACKING_TEXT * corpus) / (history[of, node] + BACKING_TEXT)
+                odds = np.stack([corpus, before, here]).astype(np.float32)
+                odds = np.log(odds / np.maximum(1 - odds, 1e-6))
+                chance = 1 / (1 + np.exp(-np.clip((w.T * odds).sum(axis=0), -15, 15)))
+                total -= np.log2(chance)
+                slope += (1 - chance) * odds
+                node = below
+            cost += np.bincount(of, total, texts)
+            n = np.bincount(cell, minlength=len(weights))[:, None] * CODE_BITS
+            weights += STEP * np.stack([np.bincount(cell, s, len(weights)) for s in slope], axis=1) / (n + CAUTION)
+            for bit in range(1, CODE_BITS + 1):
+                np.add.at(history, (of, 1 << bit | own >> CODE_BITS - bit), 1)
+            history[:, 1] += np.bincount(of, minlength=texts)
+        return cost
+
+
+SCORES = "key long, other_key long, n_tokens long, n_known long, logs double, n_bytes long, bits double, distinct long"
+
+
+def score_blocks(rows: DataFrame, counts: DataFrame, spelling: Spelling, codes: np.ndarray, key_bits: int) -> DataFrame:
+    """Score every text of every block; a row without ``key`` carries the block's ``distinct``."""
+    held = rows.sparkSession.sparkContext.broadcast((spelling, codes))
+
+    def scored(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        spelling, codes = held.value
+        coder, counts = Coder(codes), counts.sort_values("range")
         texts = [words_of(t) for t in block["text"]]
         size = np.array([len(t) + 1 for t in texts])
-        keys, flat = context_keys(texts)
-        different, place = _ranked(keys)
-        n = np.frombuffer(b"".join(counts.sort_values("range")["n"]), np.uint32)[place]
-        word, pair = n[: len(flat)], n[len(flat) :]
-        example, costs = np.zeros(len(different), np.int64), np.zeros(len(different), np.float32)
-        example[place[: len(flat)]] = np.arange(len(flat))
-        words = np.flatnonzero(different & np.uint64(1) == 0)
-        costs[words] = held.value.bits([flat[i] for i in example[words]])
-        spelled = costs[place[: len(flat)]]
-
-        counted = np.repeat(block["learned"].to_numpy(bool), size)
-        weights = np.zeros((GATES, PREDICTORS))
-        if counted.any():
-            text = np.repeat(np.arange(len(texts)), size)
-            same, _ = pd.factorize(np.tile(text, 2) * len(keys) + place)
-            others = n - np.where(np.tile(counted, 2), np.bincount(same)[same], 0)
-            new_word, new_pair = others[: len(flat)], others[len(flat) :]
-            first = np.cumsum(size) - size
-            before = np.roll(new_word, 1)
-            before[first] = new_word[first + size - 1]
-            data = [a[counted] for a in (new_word, new_pair, before, spelled)]
-            one = np.zeros(int(counted.sum()), np.int64)
-            weights = mixed_bits(*data, total, one, np.arange(len(one)) // LEARN, weights)[1][0]
+        words, pairs, code, flat = context_keys(texts, key_bits)
+        different, place = _ranked(words)
+        n = np.frombuffer(b"".join(counts["word"]), np.uint32)[place]
+        path = np.concatenate([np.frombuffer(p, np.uint32).reshape(CODE_BITS + 1, -1) for p in counts["pair"]], axis=1)
+        path_at = _ranked(pairs)[1]
+
+        known = n > 0
+        rest = np.zeros(len(flat))
+        rest[known] = np.log2(codes[code[known]] / n[known])
+        if not known.all():
+            unknown = np.flatnonzero(~known)
+            once, again = np.unique(place[unknown], return_inverse=True)
+            example = np.zeros(len(different), np.int64)
+            example[place[unknown]] = unknown
+            rest[unknown] = spelling.bits([flat[i] for i in example[once]])[again]
 
         ends = np.cumsum(size)
-        known, logs = np.add.reduceat(word > 0, ends - size, dtype=np.int64), np.add.reduceat(np.log10(word + 0.5), ends - size)
-        cut = list(zip(ends - size, ends))
-        found = pd.DataFrame({"row_id": block["row_id"].astype("Int64"), "n_tokens": size, "n_known": known, "logs": logs})
-        found["n_bytes"] = [sum(map(len, t)) + len(t) for t in texts]
-        for name, values in (("word", word), ("pair", pair), ("spelled", spelled)):
-            found[name] = [values[i:j].tobytes() for i, j in cut]
-        found["distinct"], found["learned"], found["weights"] = 0, 0, None
-        last = {"row_id": [None], "distinct": [counts["distinct"].sum()], "learned": [counted.sum()], "weights": [weights.ravel()]}
-        return pd.concat([found, pd.DataFrame(last).astype({"row_id": "Int64"})]).astype({c: "Int64" for c in ("n_tokens", "n_known", "n_bytes")})
-
-    texts = rows.select("block", "row_id", "learned", "text").groupBy("block")
-    return texts.cogroup(context_counts(rows).groupBy("block")).applyInPandas(gathered, EVIDENCE)
-
-
-def _block(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Number of the block that each text falls into, within a task."""
-    before = 0
-    for batch in sizes:
-        ends = before + batch.cumsum()
-        yield ends // BLOCK_BYTES
-        before = ends.iloc[-1] if len(ends) else before
+        bits = []
+        for i in range(0, len(texts), SIDE_BY_SIDE):
+            some = slice(ends[i] - size[i], ends[min(i + SIDE_BY_SIDE, len(texts)) - 1])
+            own = size[i : i + SIDE_BY_SIDE]
+            of = np.repeat(np.arange(len(own)), own)
+            within = np.arange(len(of)) - np.repeat(np.cumsum(own) - own, own)
+            bits.append(coder.bits(of, within, code[some], path[:, path_at[some]], known[some], rest[some]))
+        found = block[["key", "other_key"]].astype("Int64").assign(
+            n_tokens=size,
+            n_known=np.add.reduceat(known, ends - size, dtype=np.int64),
+            logs=np.add.reduceat(np.log10(n + 0.5), ends - size),
+            n_bytes=[sum(map(len, t)) + len(t) for t in texts],
+            bits=np.concatenate(bits),
+            distinct=0,
+        )
+        last = pd.DataFrame({"key": [None], "distinct": [int(counts["distinct"].sum())]}).astype({"key": "Int64"})
+        return pd.concat([found, last]).astype({c: "Int64" for c in ("n_tokens", "n_known", "n_bytes", "other_key")})
+
+    return rows.select("block", "learned", "text", "key", "other_key").groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(scored, SCORES)
 
 
 def score_documents(docs: DataFrame, learned_from: Column) -> DataFrame:
@@ -267,40 +315,31 @@ def score_documents(docs: DataFrame, learned_from: Column) -> DataFrame:
     and its end, and ``n_bytes``, these words' length with single spaces.  A
     null text counts as empty, which is an end mark alone.  Without any text
     to learn from, all words are unknown.
+
+    A word is a row of bits: whether it is known, and its code.  Each bit is
+    predicted from counts of the whole corpus, of what follows the word before, and
+    of the text so far; their log odds are summed by weights that follow the text.
+    Texts meet the counts of their contexts in blocks, dealt out by content, so
+    neither counts nor texts are held whole anywhere.
     """
-    text = text_bytes(docs["text"])
-    block = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.pandas_udf(_block, "long")(F.octet_length(text))
-    learned = F.coalesce(learned_from, F.lit(False)).alias("learned")
-    kept = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id"), learned, block.alias("block")), "texts")
-    rows = kept.withColumn("text", text_bytes(F.col("row.text")))
-    spelling, total = learn_spelling(rows.where("learned").select("text"))
-    evidence = stored(gather_evidence(rows, spelling, total), "evidence")
-
-    blocks = evidence.where("row_id is null")
-    distinct = blocks.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
-    cells = blocks.where("learned > 0").select("learned", F.posexplode("weights").alias("cell", "weight"))
-    means = cells.groupBy("cell").agg((F.sum(F.col("weight") * F.col("learned")) / F.sum("learned")).alias("weight")).orderBy("cell").collect()
-    weights = np.array([r.weight for r in means] or [0.0] * (GATES * PREDICTORS)).reshape(GATES, PREDICTORS)
-    ends = rows.where("learned").count()
-
-    @F.pandas_udf("double")
-    def bits(words: pd.Series, pairs: pd.Series, spellings: pd.Series) -> pd.Series:
-        out = []
-        for i in range(0, len(words), 512):
-            word, pair = (np.frombuffer(b"".join(s.iloc[i : i + 512]), np.uint32) for s in (words, pairs))
-            spelled = np.frombuffer(b"".join(spellings.iloc[i : i + 512]), np.float32)
-            size = np.array([len(w) // 4 for w in words.iloc[i : i + 512]])
-            first = np.cumsum(size) - size
-            before = np.roll(word, 1)
-            before[first] = ends
-            stretch = (np.arange(len(word)) - np.repeat(first, size)) // REFINE
-            cost, _ = mixed_bits(word, pair, before, spelled, total, np.repeat(np.arange(len(size)), size), stretch, weights)
-            out.append(np.add.reduceat(cost, first))
-        return pd.Series(np.concatenate(out) if out else [], dtype=float)
-
-    scores = evidence.where("row_id is not null").select("row_id", "n_tokens", "n_known", "logs", "n_bytes", bits("word", "pair", "spelled").alias("bits"))
+    text, learned = text_bytes(docs["text"]), F.coalesce(learned_from, F.lit(False))
+    keys = {"key": F.xxhash64(*docs.columns), "other_key": F.xxhash64(F.lit(1), *docs.columns)}
+    rows = docs.select(text.alias("text"), learned.alias("learned"), *[k.alias(name) for name, k in keys.items()])
+    n_bytes = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = n_bytes // BLOCK_BYTES + 1
+    # Keys are long enough to tell contexts apart in a corpus of this size.
+    key_bits = min(24 + n_bytes.bit_length(), 64)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "other_key"), F.lit(blocks)))
+    spelling, codes = learn_corpus(rows.where("learned").select("text"))
+    total = int(codes.sum())
+    counts = context_counts(rows.select("block", "learned", "text", "key", "other_key"), key_bits, blocks.bit_length() + 1)
+    scores = stored(score_blocks(rows, counts, spelling, codes, key_bits), "scores")
+
+    distinct = scores.where("key is null").agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
     share = math.log10(total + 0.5 * (distinct + 1))
-    return kept.join(scores, "row_id").select(
+    # Rows that are equal in all columns have equal keys, and one score.
+    once = scores.where("key is not null").dropDuplicates(["key", "other_key"])
+    return docs.select(F.struct("*").alias("row"), *[k.alias(name) for name, k in keys.items()]).join(once, list(keys)).select(
         "row",
         "n_tokens",
         "n_known",
