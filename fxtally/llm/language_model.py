@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -32,6 +33,8 @@ NEW_WORDS = 0.03
 BLOCK_BYTES, SIDE_BY_SIDE = 8 << 20, 1000
 #: Bytes before a byte that predict it at most, and weight of the next shorter context.
 SPELL_BYTES, BACKING = 4, 1.0
+#: Steps of a share, as sent from counts to texts.
+SHARES = 62
 #: Marks the end of a text, as a word of its own.
 END = b"\0"
 
@@ -152,13 +155,33 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def packed_path(path: np.ndarray) -> bytes:
+    """Counts of codes that agree in the first 0, 1, 2 and so on bits, as a first count and shares.
+
+    Shares are rounded to one of ``SHARES`` steps, but never to none or all, and
+    those of both ways at a bit still add up to one.
+    """
+    with np.errstate(divide="ignore", invalid="ignore"):
+        exact = np.where(path[:-1] > 0, path[1:] / path[:-1], 0)
+    # Rounding halves to even would favour neither way: SHARES is even, so one half is a step.
+    steps = np.where((exact == 0) | (exact == 1), exact * SHARES, np.clip(np.rint(exact * SHARES), 1, SHARES - 1))
+    return zlib.compress(path[0].astype(np.uint32).tobytes() + steps.astype(np.uint8).tobytes(), 1)
+
+
+def unpacked_path(data: bytes) -> np.ndarray:
+    data = zlib.decompress(data)
+    n = len(data) // (4 + CODE_BITS)
+    first, steps = np.frombuffer(data, np.uint32, n), np.frombuffer(data, np.uint8, offset=4 * n).reshape(CODE_BITS, n)
+    return np.cumprod(np.concatenate([first[None], steps / np.float32(SHARES)]), axis=0, dtype=np.float32)
+
+
 def context_counts(rows: DataFrame, key_bits: int, range_bits: int) -> DataFrame:
     """Counts over all texts learned from, for every context that occurs in a block of texts.
 
     A row holds the answers for one block and one range of keys, in the order of
-    the keys: how often each word occurs (``words``), and for each word before and code
-    (``paths``) how often any code followed that word that agrees in the first 0, 1, 2 and
-    so on bits.  ``distinct`` adds up to the number of different words learned.
+    the keys: how often each word occurs (``word``), and for each word before and code
+    (``pair``) what share of the codes after that word goes the same way at each bit
+    (see ``packed_path``).  ``distinct`` adds up to the number of different words learned.
     """
     kinds = ("word", "pair")
 
@@ -182,18 +205,20 @@ def context_counts(rows: DataFrame, key_bits: int, range_bits: int) -> DataFrame
             keys, place = _ranked(np.concatenate(parts))
             n = np.bincount(place, np.concatenate([np.frombuffer(c, np.uint32) for c in asked[f"{kind}_n"]]), len(keys)).astype(np.uint32)
             if kind == "word":
-                answers = n[None]
+                answers = lambda at: n[at].tobytes()
                 found["distinct"] = [int((n > 0).sum())] + [0] * (len(found) - 1)
             else:
-                answers = np.empty((CODE_BITS + 1, len(keys)), np.uint32)
+                path = np.empty((CODE_BITS + 1, len(keys)), np.uint32)
                 for shared in range(CODE_BITS + 1):
                     same = np.cumsum(np.diff(keys >> np.uint64(CODE_BITS - shared), prepend=keys[:1]) != 0)
-                    answers[shared] = np.bincount(same, n)[same] if len(keys) else 0
+                    path[shared] = np.bincount(same, n)[same] if len(keys) else 0
+                answers = lambda at: packed_path(path[:, at])
             places = np.split(place, np.cumsum([len(p) for p in parts])[:-1])
-            found[kind] = [answers[:, at].tobytes() for at in places]
+            found[kind] = [answers(at) for at in places]
         return found
 
-    requests = rows.select("block", "learned", "text").groupBy("block").applyInPandas(
+    # Grouped just as for scoring, so that Spark shuffles the texts once for both.
+    requests = rows.groupBy("block").applyInPandas(
         asked, "range long, block long, word binary, word_n binary, pair binary, pair_n binary"
     )
     return requests.groupBy("range").applyInPandas(summed, "block long, range long, distinct long, word binary, pair binary")
@@ -232,7 +257,7 @@ class Coder:
             seen += np.bincount(of, minlength=texts)
 
             at = at[known[at]]
-            of, own, ways = text[at], code[at], path[:, at].astype(np.float32)
+            of, own, ways = text[at], code[at], path[:, at]
             cell = of * GATES + np.minimum(np.log2(ways[0] + 1), GATES - 1).astype(np.int64)
             w, slope, total = weights[cell], np.zeros((PREDICTORS, len(at)), np.float32), np.zeros(len(at), np.float32)
             node = np.ones(len(at), np.int64)
@@ -271,7 +296,7 @@ def score_blocks(rows: DataFrame, counts: DataFrame, spelling: Spelling, codes:
         words, pairs, code, flat = context_keys(texts, key_bits)
         different, place = _ranked(words)
         n = np.frombuffer(b"".join(counts["word"]), np.uint32)[place]
-        path = np.concatenate([np.frombuffer(p, np.uint32).reshape(CODE_BITS + 1, -1) for p in counts["pair"]], axis=1)
+        path = np.concatenate([unpacked_path(p) for p in counts["pair"]], axis=1)
         path_at = _ranked(pairs)[1]
 
         known = n > 0
@@ -303,7 +328,7 @@ def score_blocks(rows: DataFrame, counts: DataFrame, spelling: Spelling, codes:
         last = pd.DataFrame({"key": [None], "distinct": [int(counts["distinct"].sum())]}).astype({"key": "Int64"})
         return pd.concat([found, last]).astype({c: "Int64" for c in ("n_tokens", "n_known", "n_bytes", "other_key")})
 
-    return rows.select("block", "learned", "text", "key", "other_key").groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(scored, SCORES)
+    return rows.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(scored, SCORES)
 
 
 def score_documents(docs: DataFrame, learned_from: Column) -> DataFrame:
@@ -332,7 +357,7 @@ def score_documents(docs: DataFrame, learned_from: Column) -> DataFrame:
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "other_key"), F.lit(blocks)))
     spelling, codes = learn_corpus(rows.where("learned").select("text"))
     total = int(codes.sum())
-    counts = context_counts(rows.select("block", "learned", "text", "key", "other_key"), key_bits, blocks.bit_length() + 1)
+    counts = context_counts(rows, key_bits, blocks.bit_length() + 1)
     scores = stored(score_blocks(rows, counts, spelling, codes, key_bits), "scores")
 
     distinct = scores.where("key is null").agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
