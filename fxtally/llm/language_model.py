@@ -21,8 +21,8 @@ CODE_BITS = 12
 PREDICTORS = 3
 #: Sets of weights, one for each magnitude of the count of the word before.
 GATES = 24
-#: Weights that every text starts with, and words between two refinements of them.
-START, REFINE = (-0.3, 0.8, 0.6), 64
+#: Weights that every text starts with, and words before they are refined first.
+START, REFINE = (-0.3, 0.8, 0.6), 16
 #: Step of a refinement, and how many bits at once halve it.
 STEP, CAUTION = 2.0, 200
 #: Weight of the corpus where the word before, or the text so far, is seldom seen.
@@ -231,21 +231,24 @@ class Coder:
     """
 
     def __init__(self, codes: np.ndarray):
-        # Counts of all beginnings of codes, as a binary heap: the node of a beginning is 1 and its bits.
-        self.nodes = np.concatenate([[0], *[codes.reshape(1 << bits, -1).sum(axis=1) for bits in range(CODE_BITS + 1)]]) + 0.0
+        # All beginnings of codes, as a binary heap: the node of a beginning is 1 and its bits.
+        nodes = np.concatenate([[0], *[codes.reshape(1 << bits, -1).sum(axis=1) for bits in range(CODE_BITS + 1)]])
+        chance = (nodes + 0.4) / (nodes[np.arange(len(nodes)) // 2] + 0.8)
+        self.chance = chance.astype(np.float32)
+        self.odds = np.log(chance / np.maximum(1 - chance, 1e-9)).astype(np.float32)
 
     def bits(self, text: np.ndarray, place: np.ndarray, code: np.ndarray, path: np.ndarray, known: np.ndarray, rest: np.ndarray) -> np.ndarray:
         """Bits of each text, given its words' codes.
 
         ``text`` and ``place`` tell where a word stands, ``path`` counts the codes after the
         word before, and ``rest`` is what a word costs once its code (or that it is new) is known.
-        Weights follow each text after every stretch of ``REFINE`` words.
+        Weights follow each text after every stretch of words; stretches grow as it goes on.
         """
         texts = int(text.max()) + 1
         weights = np.tile(np.array(START, np.float32), (texts * GATES, 1))
-        history = np.zeros((texts, len(self.nodes)), np.float32)
+        history = np.zeros(texts * len(self.chance), np.float32)
         new, seen, cost = np.zeros(texts), np.zeros(texts), np.bincount(text, rest, texts)
-        stretch = place // REFINE
+        stretch = np.sqrt(place / REFINE).astype(np.int64)
         order = np.argsort(stretch, kind="stable")
         bounds = np.append(np.flatnonzero(np.diff(stretch[order], prepend=-1)), len(order))
         for i, j in zip(bounds, bounds[1:]):
@@ -259,25 +262,29 @@ class Coder:
             at = at[known[at]]
             of, own, ways = text[at], code[at], path[:, at]
             cell = of * GATES + np.minimum(np.log2(ways[0] + 1), GATES - 1).astype(np.int64)
-            w, slope, total = weights[cell], np.zeros((PREDICTORS, len(at)), np.float32), np.zeros(len(at), np.float32)
-            node = np.ones(len(at), np.int64)
+            w, slope = weights[cell].T.copy(), np.zeros((PREDICTORS, len(at)), np.float32)
+            start, right = of * len(self.chance), np.ones(len(at))
+            so_far = history[start + 1]
             for bit in range(CODE_BITS):
-                below = (1 << bit + 1) | own >> CODE_BITS - bit - 1
-                corpus = (self.nodes[below] + 0.4) / (self.nodes[node] + 0.8)
-                before = (ways[bit + 1] + BACKING_WORD * corpus) / (ways[bit] + BACKING_WORD)
-                here = (history[of, below] + BACKING_TEXT * corpus) / (history[of, node] + BACKING_TEXT)
-                odds = np.stack([corpus, before, here]).astype(np.float32)
-                odds = np.log(odds / np.maximum(1 - odds, 1e-6))
-                chance = 1 / (1 + np.exp(-np.clip((w.T * odds).sum(axis=0), -15, 15)))
-                total -= np.log2(chance)
-                slope += (1 - chance) * odds
-                node = below
-            cost += np.bincount(of, total, texts)
+                node = (1 << bit + 1) | own >> CODE_BITS - bit - 1
+                corpus, here = self.chance[node], history[start + node]
+                # Odds of two ways are those of their counts, each with its share of the corpus's.
+                before, after = ways[bit + 1] + np.float32(BACKING_WORD) * corpus, here + np.float32(BACKING_TEXT) * corpus
+                odds = (
+                    self.odds[node],
+                    np.log(before / np.maximum(ways[bit] + np.float32(BACKING_WORD) - before, np.float32(1e-5))),
+                    np.log(after / np.maximum(so_far + np.float32(BACKING_TEXT) - after, np.float32(1e-5))),
+                )
+                chance = 1 / (1 + np.exp(-np.clip(w[0] * odds[0] + w[1] * odds[1] + w[2] * odds[2], -15, 15)))
+                right *= chance
+                for k in range(PREDICTORS):
+                    slope[k] += (1 - chance) * odds[k]
+                so_far = here
+            cost += np.bincount(of, -np.log2(right), texts)
             n = np.bincount(cell, minlength=len(weights))[:, None] * CODE_BITS
             weights += STEP * np.stack([np.bincount(cell, s, len(weights)) for s in slope], axis=1) / (n + CAUTION)
-            for bit in range(1, CODE_BITS + 1):
-                np.add.at(history, (of, 1 << bit | own >> CODE_BITS - bit), 1)
-            history[:, 1] += np.bincount(of, minlength=texts)
+            for bit in range(CODE_BITS + 1):
+                np.add.at(history, start + (1 << bit | own >> CODE_BITS - bit), np.float32(1))
         return cost
 
 
@@ -364,8 +371,10 @@ def score_documents(docs: DataFrame, learned_from: Column) -> DataFrame:
     share = math.log10(total + 0.5 * (distinct + 1))
     # Rows that are equal in all columns have equal keys, and one score.
     once = scores.where("key is not null").dropDuplicates(["key", "other_key"])
-    return docs.select(F.struct("*").alias("row"), *[k.alias(name) for name, k in keys.items()]).join(once, list(keys)).select(
-        "row",
+    # Columns are joined one by one, so that only those that are used are shuffled.
+    numbered = docs.select(*[docs[c].alias(f"column_{i}") for i, c in enumerate(docs.columns)], *[k.alias(name) for name, k in keys.items()])
+    return numbered.join(once, list(keys)).select(
+        F.struct(*[F.col(f"column_{i}").alias(c) for i, c in enumerate(docs.columns)]).alias("row"),
         "n_tokens",
         "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
