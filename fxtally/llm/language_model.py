@@ -341,7 +341,7 @@ def score_blocks(rows: DataFrame, counts: DataFrame, spelling: Spelling, codes:
 def score_documents(docs: DataFrame, learned_from: Column) -> DataFrame:
     """Score all texts with a model of those that ``learned_from`` selects.
 
-    Returns ``row`` (all columns of ``docs``), ``n_tokens``, ``n_known``,
+    Returns ``row`` (all columns of ``docs`` but the text), ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (a unigram model of words with half a count
     added to each) and ``score``, both log10 probabilities of the text's words
     and its end, and ``n_bytes``, these words' length with single spaces.  A
@@ -371,10 +371,10 @@ def score_documents(docs: DataFrame, learned_from: Column) -> DataFrame:
     share = math.log10(total + 0.5 * (distinct + 1))
     # Rows that are equal in all columns have equal keys, and one score.
     once = scores.where("key is not null").dropDuplicates(["key", "other_key"])
-    # Columns are joined one by one, so that only those that are used are shuffled.
-    numbered = docs.select(*[docs[c].alias(f"column_{i}") for i, c in enumerate(docs.columns)], *[k.alias(name) for name, k in keys.items()])
-    return numbered.join(once, list(keys)).select(
-        F.struct(*[F.col(f"column_{i}").alias(c) for i, c in enumerate(docs.columns)]).alias("row"),
+    # Texts stay out of this join, which would shuffle them a second time.
+    row = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row")
+    return docs.select(row, *[k.alias(name) for name, k in keys.items()]).join(once, list(keys)).select(
+        "row",
         "n_tokens",
         "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
