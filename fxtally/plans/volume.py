@@ -98,8 +98,8 @@ def event_usd_values(events: DataFrame, rates: DataFrame) -> DataFrame:
     """USD value of every event under each matching daily rate row.
 
     One row per (event row, matching rate row); an unmatched event gives
-    one row with NULL rate.  The rates side is broadcast when its size is
-    proven small, so the events are never shuffled.
+    one row with NULL rate.  Spark broadcasts rates below its own size
+    threshold, so the events are not shuffled.
     """
     amounts = with_amounts(events.select("ident", "ts", "project_id", "props", "nums"))
     joined = rates_left_join(amounts, rates)
