@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxtally.operators import amounts, audits, json_profile, rate_checks
 from fxtally.operators.ordering import order_result as order_rows
-from fxtally.plans import apps, backfill, landing, rates, reports, revisions, step_views, users, volume, warehouse
+from fxtally.plans import apps, backfill, landing, rates, rates_master, reports, revisions, step_views, users, volume, warehouse
 from fxtally.plans.refresh import daily_volume_refresh as run_refresh
 from fxtally.session import run_dir
 from fxtally.sources import tables
@@ -167,6 +167,12 @@ def rates_backfill_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.rates_backfill_recovery(spark, _table(spark, folder, "rate_fetches"), root)
 
 
+def rates_master_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One rate per day and symbol, from the daily job's answers and those of a backfill."""
+    path = f"{run_dir(spark, 'rates-master')}/rates"
+    return rates_master.rates_master_merge(spark, _table(spark, folder, "rate_responses"), _table(spark, folder, "rate_fetches"), path)
+
+
 def days_to_request_again(spark: SparkSession, folder: str) -> DataFrame:
     """Days of a backfill that have no good answer yet."""
     return backfill.days_to_request_again(_table(spark, folder, "rate_fetches"))

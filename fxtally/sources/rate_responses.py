@@ -60,6 +60,12 @@ def try_quote_fields(quote: Column) -> dict[str, Column]:
     }
 
 
+def has_all_fields(quote: Column) -> Column:
+    """True for a quote whose time, symbol and rate are all there."""
+    present = [F.coalesce(_present(_member(quote, f)), F.lit(False)) for f in ("time", "asset_id_quote", "rate")]
+    return present[0] & present[1] & present[2]
+
+
 def quote_fields(quote: Column) -> dict[str, Column]:
     """As :func:`try_quote_fields`, but raises on an unreadable rate or time."""
     fields = try_quote_fields(quote)

@@ -7,6 +7,7 @@ import json
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from fxtally import schemas
 from fxtally.__main__ import main
@@ -152,3 +153,25 @@ def test_recovery_matches_a_plain_search(spark, data_dir, scratch, tables):
     want = sorted((day, *record) for day, records in last.items() for record in records)
     assert sorted(map(tuple, rates_backfill_recovery(spark, requests, scratch).collect())) == want
     assert {r.fetch_date for r in days_to_request_again(requests).collect()} == {r.fetch_date for r in requests.collect()} - set(last)
+
+
+@pytest.mark.parametrize("tables", ["odd"])
+def test_merged_rates_match_a_plain_search(spark, data_dir, scratch, tables):
+    from fxtally.plans.rates_master import answered_quotes, merge_rates, rates_master_merge
+
+    responses, requests = (spark.read.parquet(f"{data_dir}/{tables}/{name}.parquet") for name in ("rate_responses", "rate_fetches"))
+    answers = [(r.fetch_date, r.fetched_at, False, r.body) for r in responses.collect()]
+    answers += [(r.fetch_date, r.fetched_at, True, r.body) for r in requests.collect() if r.status and 200 <= r.status < 300 and plain_records(r.body) is not None]
+    best = {}
+    for fetch_date, fetched_at, backfilled, text in answers:
+        for place, quote in enumerate(json.loads(text).get("rates") or []):
+            if quote.get("time") and quote.get("asset_id_quote") and quote.get("rate") is not None:
+                day = dt.date.fromisoformat(quote["time"][:10])
+                rank = (fetch_date == day, fetched_at, fetch_date, backfilled, place, float(quote["rate"]))
+                best[day, quote["asset_id_quote"]] = max(rank, best.get((day, quote["asset_id_quote"]), rank))
+    want = sorted((day, symbol, r[5], r[2], r[1]) for (day, symbol), r in best.items())
+    merged = rates_master_merge(spark, responses, requests, f"{scratch}/rates")
+    assert sorted(map(tuple, merged.collect())) == want
+    # Merging the older answers again changes nothing.
+    again = merge_rates(spark, answered_quotes(responses.withColumn("status", F.lit(200)), False), f"{scratch}/rates")
+    assert sorted(map(tuple, again.select(*merged.columns).collect())) == want
