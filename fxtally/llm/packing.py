@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -25,12 +26,19 @@ GROUP = 8 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
 
 
+def folded(text: bytes) -> bytes:
+    """The text in lower case, but for words that may hold a special token, where case counts."""
+    if b"<|" not in text:
+        return text.lower()
+    return re.sub(rb"\S+", lambda word: word[0] if b"<|" in word[0] else word[0].lower(), text)
+
+
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
     """Encoder of UTF-8 texts into little-endian 32-bit ids, one byte string each.
 
     For tokenizers that drop white space, never join across it and ignore
-    case: each different word of the texts is encoded once.  The ids of recent
+    case outside special tokens: each different word of the texts is encoded once.  The ids of recent
     words are remembered, also for the worker's next tasks.
     """
     from tokenizers import Tokenizer
@@ -63,7 +71,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
     def encode(texts: list[bytes]) -> list[bytes]:
         if not texts:
             return []
-        lower = pa.array([t.lower() for t in texts], pa.binary()).cast(pa.string(), safe=False)
+        lower = pa.array([folded(t) for t in texts], pa.binary()).cast(pa.string(), safe=False)
         split = pc.ascii_split_whitespace(lower)
         words = split.values.dictionary_encode()
         ids = ids_of(words.dictionary.cast(pa.binary()).to_pylist())

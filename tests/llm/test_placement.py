@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fxtally.llm.packing import pack_documents, packed_sequences, packing_plan, word_tokenizer
+from fxtally.llm.packing import pack_documents, packed_sequences, packing_plan, word_encoder, word_tokenizer
 from fxtally.llm.sharding import balanced_shards, write_shards
 
 
@@ -54,3 +54,10 @@ def test_packed_documents_hold_their_tokens(odd_docs, no_docs):
         assert all(p[2] == 256 for p in pieces[:-1])
     assert sum(r.length for r in rows) == sum(map(len, sequences.values()))
     assert pack_documents(no_docs, word_tokenizer()).count() == 0
+
+
+def test_special_tokens_are_told_apart_by_case():
+    texts = ["", "One <|endoftext|> TWO", "One <|ENDOFTEXT|> TWO<|endoftext|>Three <|", "THREE<|EndofText|>\n\u00c9T\u00c9 a<|b " + "X" * 50_000]
+    tokenizer, encode = Tokenizer.from_file(word_tokenizer()), word_encoder(word_tokenizer())
+    for text, ids in zip(texts, encode([t.encode() for t in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
