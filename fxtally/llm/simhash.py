@@ -77,6 +77,20 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Documents with their ``fingerprint``, and the ``component`` of every fingerprint that has a link."""
+    rows = stored(
+        docs.select(
+            F.struct("*").alias("row"),
+            F.monotonically_increasing_id().alias("row_id"),
+            simhash_column(docs[text_col], shingle_words).alias("fingerprint"),
+        ),
+        "simhash",
+    )
+    links = close_fingerprints(rows.select("fingerprint").distinct(), max_distance)
+    return rows, connected_components(links).withColumnRenamed("node", "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -88,25 +102,23 @@ def near_duplicate_groups(
     blank have fingerprint 0.  Equal rows stay apart.  No column of ``docs``
     can clash with those added.
     """
-    rows = stored(
-        docs.select(
-            F.struct("*").alias("row"),
-            F.monotonically_increasing_id().alias("row_id"),
-            simhash_column(docs[text_col], shingle_words).alias("fingerprint"),
-        ),
-        "simhash",
-    )
-    links = close_fingerprints(rows.select("fingerprint").distinct(), max_distance)
-    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
+    rows, groups = _grouped(docs, shingle_words, max_distance, text_col)
     return rows.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def near_duplicate_ids(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and the smallest ``doc_id`` of each document's group."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words, max_distance)
-    groups = groups.select("row.doc_id", "fingerprint", "component")
-    first = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return groups.join(first, "component").select("doc_id", "fingerprint", "component_id")
+    """``doc_id``, ``fingerprint`` and the smallest ``doc_id`` of each document's group.
+
+    The smallest id is found per fingerprint first, so a large group of equal
+    texts is one row wherever groups are joined.
+    """
+    rows, groups = _grouped(docs.select("doc_id", "text"), shingle_words, max_distance, "text")
+    rows = rows.select("row.doc_id", "fingerprint")
+    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).join(groups, "fingerprint", "left")
+    prints = prints.withColumn("component", F.coalesce("component", "fingerprint"))
+    first = prints.groupBy("component").agg(F.min("least").alias("component_id"))
+    ids = stored(prints.join(first, "component").select("fingerprint", "component_id"), "groups")
+    return rows.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
