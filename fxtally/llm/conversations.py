@@ -76,7 +76,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     are ignored.  A conversation that another continues, as logged after
     every turn, is left out.  Returns ``conv_id``, ``turns`` (in all),
     ``part`` and ``text``.  A long conversation is rendered in parts of
-    ``PART_TURNS`` turn numbers, to be joined in order.  Turns with a null
+    ``PART_TURNS`` turn numbers; ``whole_conversations`` joins them.  Turns with a null
     ``conv_id`` are conversations of one turn.  An empty log gives no rows.
     """
     rows = identified_turns(turns)
@@ -88,6 +88,17 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     return parts.join(kept, ["chat", "part"]).select("chat.conv_id", "turns", "part", text.alias("text"))
 
 
+def whole_conversations(parts: DataFrame) -> DataFrame:
+    """One row per conversation of ``format_conversations``: ``conv_id``, ``turns`` and the whole ``text``.
+
+    Each text is put together in one task, so it has to fit in memory and,
+    as any value of a column, in 2 GB.  Turns without an id stay apart.
+    """
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("part", "text")).alias("alone")
+    joined = parts.groupBy("conv_id", alone, "turns").agg(F.array_sort(F.collect_list(F.struct("part", "text"))).alias("parts"))
+    return joined.select("conv_id", "turns", F.array_join("parts.text", "").alias("text"))
+
+
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Training text of every maximal conversation in the log."""
     return format_conversations(spark.read.parquet(f"{folder}/conversations.parquet"))

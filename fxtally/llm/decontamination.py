@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxtally.llm.common import documents, text_bytes
+from fxtally.llm.common import documents, stored, text_bytes
 
 #: Words of a shingle, least similarity, and bits that fingerprints may differ in.
 SHINGLE_WORDS, SIMILARITY, RADIUS = 5, 0.8, 20
@@ -170,18 +170,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     fewer words is compared whole.  Items with equal texts count as one under
     the smallest id; null, empty and blank items match nothing, and neither
     does anything in an empty document or against an empty benchmark.  A large
-    benchmark is searched for in blocks, one bounded block on the driver at a
-    time, and every block meets every document.
+    benchmark is searched for in blocks: every block meets every document, and
+    what it finds is written before the next one comes to the driver.
     """
     items = benchmark.where("text is not null and item_id is not null").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / PASS_BYTES)
-    matches = []
+    none = F.array().cast("array<struct<item_id: bigint, similarity: double, first_word: bigint>>")
+    found = docs.select(F.struct("*").alias("row"), none.alias("matches"))
     for block in range(blocks):
+        if block:
+            found = stored(found, "matches")
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) if blocks > 1 else items
-        matches.append(_matches(docs[text_col], [(r.item_id, r.text.encode()) for r in part.collect()]))
-    none = F.array().cast("array<struct<item_id: bigint, similarity: double, first_word: bigint>>")
-    return docs.select(F.struct("*").alias("row"), F.concat(none, *matches).alias("matches"))
+        passages = [(r.item_id, r.text.encode()) for r in part.collect()]
+        found = found.select("row", F.concat("matches", _matches(F.col("row")[text_col], passages)).alias("matches"))
+    return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from fxtally.llm.common import doc_fold, documents, text_bytes
 
 #: Bytes a filter sees, number of filters, and bytes between chunks, each two strides long.
 WIDTH, FILTERS, STRIDE = 5, 16, 512
-#: Sample that the network learns from: documents at most, and bytes of each at most.
-TRAIN_DOCS, TRAIN_BYTES = 4000, 20_000
+#: Labelled documents that the network learns from, at most.
+TRAIN_DOCS = 4000
 #: Passes over the sample, documents per step, learning rate.
 EPOCHS, BATCH, RATE = 8, 32, 0.01
 #: Documents scoring lower are taken for low quality.
@@ -124,8 +124,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
     """Learn quality from a bounded sample of labelled documents.
 
     Takes at most ``TRAIN_DOCS`` labelled ids, chosen by a hash of the id,
-    outside the held-out fold, and of these the texts of at most
-    ``TRAIN_BYTES`` bytes.  Rows without a label or id are not used.  Without
+    outside the held-out fold, with their whole texts.  Rows without a label or id are not used.  Without
     any sample the network scores everything by its first weights.
     """
     chosen = (
@@ -136,7 +135,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
         .limit(TRAIN_DOCS)
     )
     text = text_bytes(F.col("text"))
-    rows = docs.select("doc_id", text.alias("text")).where(F.octet_length("text") <= TRAIN_BYTES).join(F.broadcast(chosen), "doc_id")
+    rows = docs.select("doc_id", text.alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = sorted((bytes(r.text), r.quality) for r in rows.select("text", "quality").limit(TRAIN_DOCS).collect())
     return train(sample)
 

@@ -32,10 +32,13 @@ def _cut(sentence: bytes) -> list[bytes]:
     said over and over, the part's length decides.
     """
     words = _WORD.findall(sentence)
-    marks = [crc32(w.rstrip()) for w in map(bytes.lower, words)]
+    marks = list(map(crc32, sentence.lower().split()))
+    if len(marks) < len(words):  # white space before the first word
+        marks.insert(0, 0)
     parts, start = [], 0
     for i in range(NEIGHBOURS, len(words) - NEIGHBOURS):
-        least = marks[i] < min(marks[i - NEIGHBOURS : i]) and marks[i] <= min(marks[i + 1 : i + 1 + NEIGHBOURS])
+        mark = marks[i]
+        least = marks[i - 1] > mark <= marks[i + 1] and mark < min(marks[i - NEIGHBOURS : i]) and mark <= min(marks[i + 1 : i + 1 + NEIGHBOURS])
         if least or i - start == MAX_PART:
             parts.append(b"".join(words[start:i]))
             start = i
@@ -59,21 +62,25 @@ def sentences(text: bytes) -> list[bytes]:
     return found
 
 
-def runs(text: bytes) -> tuple[list[int], list[int]]:
-    """Hash and length, in sentences, of the run that starts at each sentence.
+def runs(text: bytes) -> tuple[list[int], list[tuple[int, int]]]:
+    """Hash and place, as first sentence and end, of all runs in a text.
 
-    A run takes sentences until it has enough of them and enough words, so
-    equal passages give equal runs wherever they stand.  Case and the kind of
-    white space do not count.  Near the end of a text no run may fit; then
-    the lists are shorter than the text has sentences.
+    From each sentence one run goes on, and one goes back, until it has enough
+    sentences and enough words.  So equal passages give equal runs wherever
+    they stand, and these reach both ends of the passage.  Case and the kind
+    of white space do not count.  A text shorter than a run has none.
     """
     words = [s.lower().split() for s in sentences(text)]
     counts = np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])
-    ends = np.maximum(np.searchsorted(counts, counts[:-1] + MIN_WORDS), np.arange(len(words)) + MIN_SENTENCES)
-    joined = [b" ".join(w) for w in words]
-    found = [(i, int(end)) for i, end in enumerate(ends) if end <= len(words)]
-    hashes = [xxhash.xxh3_64_intdigest(b"\n".join(joined[i:end])) for i, end in found]
-    return [h - (1 << 64) if h >> 63 else h for h in hashes], [end - i for i, end in found]
+    at = np.arange(len(words))
+    ends = np.maximum(np.searchsorted(counts, counts[:-1] + MIN_WORDS), at + MIN_SENTENCES).tolist()
+    starts = np.minimum(np.searchsorted(counts, counts[1:] - MIN_WORDS, side="right"), at + 2 - MIN_SENTENCES) - 1
+    found = {(i, end) for i, end in enumerate(ends) if end <= len(words)}
+    found.update((start, i + 1) for i, start in enumerate(starts.tolist()) if start >= 0)
+    places = sorted(found)
+    own = b"".join([xxhash.xxh3_64_digest(b" ".join(w)) for w in words])
+    hashes = [xxhash.xxh3_64_intdigest(own[8 * i : 8 * end]) for i, end in places]
+    return [h - (1 << 64) if h >> 63 else h for h in hashes], places
 
 
 def without(text: bytes, before: set[int]) -> tuple[str, int]:
@@ -84,9 +91,9 @@ def without(text: bytes, before: set[int]) -> tuple[str, int]:
     """
     parts, before = sentences(text), set(before)
     drop = np.zeros(len(parts), bool)
-    for i, (run, length) in enumerate(zip(*runs(text))):
+    for run, (start, end) in zip(*runs(text)):
         if run in before:
-            drop[i : i + length] = True
+            drop[start:end] = True
         before.add(run)
     return b"".join([p for p, d in zip(parts, drop) if not d]).decode("utf-8", "replace"), int(drop.sum())
 
@@ -103,24 +110,27 @@ def remove_repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     than any other.
     """
 
-    @F.pandas_udf("array<long>")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(dict.fromkeys(runs(t)[0])) for t in texts], dtype=object)
+    @F.pandas_udf("runs array<long>, repeats boolean")
+    def hashed(texts: pd.Series) -> pd.DataFrame:
+        found = [runs(t)[0] for t in texts]
+        distinct = [list(dict.fromkeys(f)) for f in found]
+        return pd.DataFrame({"runs": distinct, "repeats": [len(d) < len(f) for d, f in zip(distinct, found)]})
 
     @F.pandas_udf("clean string, removed int")
-    def cleaned(texts: pd.Series, before: pd.Series) -> pd.DataFrame:
-        found = [without(t, () if b is None else b.tolist()) for t, b in zip(texts, before)]
+    def cleaned(texts: pd.Series, before: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+        found = [
+            (t.decode("utf-8", "replace"), 0) if b is None and not r else without(t, () if b is None else b.tolist())
+            for t, b, r in zip(texts, before, repeats)
+        ]
         return pd.DataFrame(found, columns=["clean", "removed"])
 
-    rows = stored(
-        docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id"), hashed(text_bytes(docs[text_col])).alias("runs")),
-        "runs",
-    )
+    found = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id"), hashed(text_bytes(docs[text_col])).alias("found"))
+    rows = stored(found.select("row", "row_id", "found.*"), "runs")
     places = rows.select("row_id", F.explode("runs").alias("run"))
     repeated = places.groupBy("run").agg(F.min("row_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     later = places.join(repeated, "run").where("row_id > first").groupBy("row_id").agg(F.collect_list("run").alias("before"))
     text = text_bytes(F.col("row")[text_col])
-    return rows.join(later, "row_id", "left").select("row", cleaned(text, "before").alias("result")).select("row", "result.*")
+    return rows.join(later, "row_id", "left").select("row", cleaned(text, "before", "repeats").alias("result")).select("row", "result.*")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
