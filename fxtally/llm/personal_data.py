@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from fxtally.llm.common import documents
 
 #: Stands around matches while a text is split; occurs in no pattern.
 MARK, OTHER = "\ue000", "\ue001"
+#: Numbers of an array that are summed up together.
+BLOCK = 64
 
 #: Kinds found by pattern alone.  ``\G`` and the look-behind only spare futile
 #: starts inside a run of the same characters, and possessive loops the stack.
@@ -40,6 +43,29 @@ KINDS = [*PATTERNS, "secret"]
 SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often lambdas inside use it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def before_each(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all earlier ones combined, from 0 on.
+
+    Each looks back to the start of its block alone, and each block over the
+    blocks before: a fold that carried the result along would copy it at
+    every step.
+    """
+    fold = lambda a, count, first=1: F.aggregate(F.slice(a, first, count), F.lit(0), combine)
+    block = lambda i: F.floor(i / BLOCK).cast("int")
+
+    def placed(a: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), block(F.size(a))), lambda b: fold(a, F.lit(BLOCK), b * BLOCK + 1))
+        starts = _let(blocks, lambda each: F.transform(each, lambda _, b: fold(each, b)))
+        return _let(starts, lambda at: F.transform(a, lambda _, i: combine(F.get(at, block(i)), fold(a, i % BLOCK, block(i) * BLOCK + 1))))
+
+    return _let(numbers, placed)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches of a Java pattern in a non-null text.
 
@@ -47,23 +73,19 @@ def matches(text: Column, pattern: str) -> Column:
     up to 24 characters ``before`` it.
     """
     marked = F.regexp_replace(F.translate(text, MARK, OTHER), pattern, f"{MARK}$0{MARK}")
-    # Every other part is a match, adjacent ones being parted by an empty string.
-    start = F.struct(
-        F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), F.array().cast(SPAN).alias("found")
-    )
-
-    def step(s: Column, part: Column) -> Column:
-        end = s["at"] + F.char_length(part)
-        span = F.struct(s["at"].alias("start"), end.alias("end"), part.alias("value"), s["before"].alias("before"))
-        return F.struct(
-            end.alias("at"),
-            (~s["inside"]).alias("inside"),
-            F.right(part, F.lit(24)).alias("before"),
-            F.when(s["inside"], F.concat(s["found"], F.array(span))).otherwise(s["found"]).alias("found"),
+
+    def spans(parts: Column) -> Column:
+        starts = before_each(F.transform(parts, F.char_length), lambda a, b: a + b)
+        span = lambda at: lambda part, i: F.struct(
+            F.get(at, i).alias("start"),
+            (F.get(at, i) + F.char_length(part)).alias("end"),
+            part.alias("value"),
+            F.right(F.get(parts, i - 1), F.lit(24)).alias("before"),
         )
+        # Every other part is a match, adjacent ones being parted by an empty string.
+        return F.filter(_let(starts, lambda at: F.transform(parts, span(at))), lambda _, i: i % 2 == 1)
 
-    found = F.aggregate(F.split(marked, MARK, -1), start, step, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), _let(F.split(marked, MARK, -1), spans)).otherwise(F.array().cast(SPAN))
 
 
 def _holds(kind: str, match: Column) -> Column:
@@ -207,16 +229,18 @@ def redacted(text: Column, spans: Column) -> Column:
     Where spans overlap, the first names the whole stretch.
     """
     names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    last = F.struct(F.char_length(text).alias("start"), F.lit(len(KINDS)).alias("kind"), F.char_length(text).alias("end"))
 
-    def step(s: Column, span: Column) -> Column:
-        new = F.concat(s["parts"], F.array(F.substring(text, s["at"] + 1, span["start"] - s["at"]), F.get(names, span["kind"])))
-        return F.struct(
-            F.greatest(s["at"], span["end"]).alias("at"), F.when(span["start"] >= s["at"], new).otherwise(s["parts"]).alias("parts")
+    def replaced(all_: Column) -> Column:
+        """Each span gives the text since the one before and its kind; the text's end gives what is left."""
+        part = lambda at: lambda span, i: F.when(
+            span["start"] >= F.get(at, i),
+            F.concat(F.substring(text, F.get(at, i) + 1, span["start"] - F.get(at, i)), F.coalesce(F.get(names, span["kind"]), F.lit(""))),
         )
+        ends = before_each(F.transform(all_, lambda span: span["end"]), lambda a, b: F.greatest(a, b))
+        return F.array_join(_let(ends, lambda at: F.transform(all_, part(at))), "")
 
-    end = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, end))
+    return F.when(F.size(spans) == 0, text).otherwise(_let(F.concat(spans, F.array(last)), replaced))
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
