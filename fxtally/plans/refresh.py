@@ -3,7 +3,8 @@
 Landing days are merged one at a time, in day order.  A run parses its
 day's files strictly (any malformed line fails the run before anything
 is written), then merges them through :class:`VolumeStore`, which
-rewrites only the event days the files touch.  Days whose files are all
+rewrites only the event days the files touch.  Parsing needs no earlier
+run, so the next days are parsed while one is merged.  Days whose files are all
 recorded as merged are skipped, so rerunning or restarting the refresh
 never counts a file twice; a day that gained files is re-merged whole,
 replacing its earlier contribution.
@@ -11,14 +12,21 @@ replacing its earlier contribution.
 
 from __future__ import annotations
 
+from collections import deque
+from concurrent.futures import Future, ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxtally.plans.volume_store import VolumeStore
+from fxtally.plans.volume_store import UnitTotals, VolumeStore
 from fxtally.sources.events_csv import landing_day, parse_event_lines
 
 UNDATED_UNIT = "undated"
 
+# Landing days parsed at a time; their totals are kept until their turn to merge.
+DAYS_AHEAD = 4
+
 
 STAGED_SCHEMA = "line_no bigint, line string, landing_day date, file_name string"
 
@@ -55,10 +63,14 @@ def pending_days(staged: DataFrame, store: VolumeStore) -> list:
     return [r.landing_day for r in pending.orderBy(F.col("landing_day").asc_nulls_last()).collect()]
 
 
-def refresh_day(store: VolumeStore, day_lines: DataFrame, unit: str) -> None:
-    """Merge one landing day's lines as one unit, replacing its earlier contribution."""
-    files = day_lines.select("file_name").distinct()
-    store.merge(parse_event_lines(day_lines.drop("landing_day")), unit=unit, files=files)
+def read_day(store: VolumeStore, day_lines: DataFrame, unit: str) -> UnitTotals:
+    """Parse one landing day's lines strictly into their currency totals."""
+    return store.unit_totals(parse_event_lines(day_lines.drop("landing_day")), unit)
+
+
+def refresh_day(store: VolumeStore, day_lines: DataFrame, totals: UnitTotals) -> None:
+    """Merge one landing day as one unit, replacing its earlier contribution."""
+    store.merge_totals(totals, files=day_lines.select("file_name"))
 
 
 def daily_volume_refresh(
@@ -71,9 +83,20 @@ def daily_volume_refresh(
     """
     store = VolumeStore(spark, root, rates)
     staged = stage_by_landing_day(spark, lines, f"{root.rstrip('/')}/staged")
+    runs = []
     for day in pending_days(staged, store):
-        if day is None:
-            refresh_day(store, staged.where(F.col("landing_day").isNull()), UNDATED_UNIT)
-        else:
-            refresh_day(store, staged.where(F.col("landing_day") == F.lit(day)), day.isoformat())
+        of_day = F.col("landing_day").eqNullSafe(F.lit(day))
+        runs.append((staged.where(of_day), UNDATED_UNIT if day is None else day.isoformat()))
+    ahead: deque[Future[UnitTotals]] = deque()
+    with ThreadPoolExecutor(DAYS_AHEAD) as pool:
+        try:
+            for n, (day_lines, _) in enumerate(runs):
+                for later in runs[n + len(ahead) : n + DAYS_AHEAD]:
+                    ahead.append(pool.submit(inheritable_thread_target(spark)(read_day), store, *later))
+                # A malformed line fails its own day's run, after all earlier days are merged.
+                refresh_day(store, day_lines, ahead.popleft().result())
+        finally:
+            for left in ahead:
+                if not left.cancel() and left.exception() is None:
+                    left.result().totals.unpersist()
     return store.result()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -242,3 +243,53 @@ def test_a_merge_reads_only_the_days_it_touches(spark, scratch, monkeypatch):
     VolumeStore(spark, scratch, rates).merge(one_day, "2024-04-18")
     day = one_day.select(F.to_date("ts").cast("string")).first()[0]
     assert read and all(f"date={day}/" in f for f in read)
+
+
+def test_refresh_parses_the_next_day_while_one_is_merged(spark, scratch, monkeypatch):
+    from fxtally.plans.volume_store import VolumeStore
+
+    parsed, merged, second_parsed = [], [], threading.Event()
+    parse, merge = VolumeStore.unit_totals, VolumeStore.merge_totals
+
+    def noted_parse(store, events, unit):
+        totals = parse(store, events, unit)
+        parsed.append(unit)
+        if unit == "2024-04-16":
+            second_parsed.set()
+        return totals
+
+    def noted_merge(store, new, files=None):
+        assert second_parsed.wait(120)
+        merge(store, new, files)
+        merged.append(new.unit)
+
+    monkeypatch.setattr(VolumeStore, "unit_totals", noted_parse)
+    monkeypatch.setattr(VolumeStore, "merge_totals", noted_merge)
+    lines, rates = split_days(spark), golden_rates(spark)
+    want = as_dict(daily_project_volume(events_csv_scan(lines), rates))
+    assert_same(as_dict(daily_volume_refresh(spark, lines, rates, scratch)), want)
+    assert merged == ["2024-04-15", "2024-04-16", "2024-04-17"] == sorted(parsed)
+
+
+def test_refresh_stops_at_the_day_with_a_bad_line(spark, scratch):
+    from fxtally.plans.volume_store import VolumeStore
+
+    rates = golden_rates(spark)
+    first = {"raw/events/2024-04-15/a.csv": [HEADER, *GOLDEN_EVENT_LINES[:4]]}
+    last = {"raw/events/2024-04-17/c.csv": [HEADER, *GOLDEN_EVENT_LINES[4:]]}
+    bad = {"raw/events/2024-04-16/b.csv": [HEADER, GOLDEN_EVENT_LINES[5], "x,y"]}  # made up for the test
+    with pytest.raises(SPARK_ERRORS):
+        daily_volume_refresh(spark, lines_frame(spark, {**first, **bad, **last}), rates, scratch)
+    store = VolumeStore(spark, scratch, rates)
+    assert_same(as_dict(store.result()), as_dict(daily_project_volume(events_csv_scan(lines_frame(spark, first)), rates)))
+    assert [r.unit for r in store.merged_units().collect()] == ["2024-04-15"]
+
+
+def test_a_merge_leaves_one_totals_file_per_event_day(spark, scratch):
+    from fxtally.plans.volume_store import TOTALS_SCHEMA, VolumeStore
+
+    store = VolumeStore(spark, scratch, golden_rates(spark))
+    events = events_csv_scan(lines_frame(spark, {"raw/events/2024-04-15/a.csv": [HEADER, *GOLDEN_EVENT_LINES]}))
+    store.merge(events.repartition(8), "a")
+    files = spark.read.schema(TOTALS_SCHEMA).parquet(store.totals_path).inputFiles()
+    assert len(files) == events.select(F.to_date("ts")).distinct().count()
